@@ -7,14 +7,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import types as T
 
 
-@pandas_udf("string")
-def _nfkc(values: pd.Series) -> pd.Series:
-    return values.map(
-        lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None
-    )
+def nfkc(values: pd.Series) -> pd.Series:
+    """Unicode NFKC normal form of each text value (NULL stays NULL)."""
+    return values.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
 
 
 def normalize_text(c: Column | str) -> Column:
@@ -24,6 +22,7 @@ def normalize_text(c: Column | str) -> Column:
     the rest stays in Spark expressions.
     """
     text = F.col(c) if isinstance(c, str) else c
-    lowered = F.lower(_nfkc(text))
+    nfkc_udf = F.pandas_udf(nfkc, T.StringType())
+    lowered = F.lower(nfkc_udf(text))
     collapsed = F.regexp_replace(lowered, r"(?U)\s+", " ")
     return F.trim(collapsed)

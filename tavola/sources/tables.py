@@ -75,7 +75,7 @@ def describe_tables(spark: SparkSession, database: str, tables: list[str] | None
     """One row per column of the given tables: name, Spark SQL type and whether it partitions the table."""
     rows = []
     for name in tables or WAREHOUSE_TABLES:
-        for col in spark.catalog.listColumns(name, database):
+        for col in spark.catalog.listColumns(f"{database}.{name}"):
             rows.append((name, col.name, col.dataType, bool(col.isPartition)))
     return spark.createDataFrame(
         rows, "table_name string, column_name string, data_type string, is_partition boolean"

@@ -1,0 +1,71 @@
+"""Which of two sightings of one restaurant the summary prefers, for streaming state.
+
+Mirrors `tavola.operators.snapshot.snapshot_order` on plain Python values:
+newest valid stamp first, then most votes, then the other columns ascending
+in table order (NaN after numbers), NULLs last throughout.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+from datetime import datetime
+
+from tavola.schemas import BATCH_COLUMN, FIELD_TYPES, SIGHTING_COLUMNS
+
+_STAMP = re.compile(r"[0-9]{8}_[0-9]{6}")
+FLOAT_COLUMNS = [n for n, t in FIELD_TYPES.items() if t.typeName() == "float"]
+
+
+def valid_stamp(text):
+    if not isinstance(text, str) or not _STAMP.fullmatch(text):
+        return None
+    try:
+        datetime.strptime(text, "%Y%m%d_%H%M%S")
+    except ValueError:
+        return None
+    return text
+
+
+def _cmp_values(a, b, descending: bool = False) -> int:
+    """-1 if `a` comes first, 1 if `b` does, 0 if tied; NULLs always last."""
+    if a is None and b is None:
+        return 0
+    if a is None:
+        return 1
+    if b is None:
+        return -1
+    a_nan = isinstance(a, float) and math.isnan(a)
+    b_nan = isinstance(b, float) and math.isnan(b)
+    if a_nan or b_nan:
+        if a_nan and b_nan:
+            return 0
+        order = 1 if a_nan else -1
+    else:
+        order = -1 if a < b else (1 if a > b else 0)
+    return -order if descending else order
+
+
+def compare_rows(a: dict, b: dict) -> int:
+    """-1 if row `a` is preferred, 1 if row `b` is, 0 if they are equal under the order."""
+    c = _cmp_values(valid_stamp(a[BATCH_COLUMN]), valid_stamp(b[BATCH_COLUMN]), descending=True)
+    if c:
+        return c
+    c = _cmp_values(a["votes"], b["votes"], descending=True)
+    if c:
+        return c
+    for name in SIGHTING_COLUMNS:
+        if name in ("votes", BATCH_COLUMN):
+            continue
+        c = _cmp_values(a[name], b[name])
+        if c:
+            return c
+    return _cmp_values(a[BATCH_COLUMN], b[BATCH_COLUMN])
+
+
+def best_row(rows: list[dict]) -> dict | None:
+    best = None
+    for row in rows:
+        if best is None or compare_rows(row, best) < 0:
+            best = row
+    return best
