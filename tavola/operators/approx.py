@@ -9,10 +9,18 @@ from tavola.functions import cuisine_items
 from tavola.operators.snapshot import valid_cuisine_filter
 
 
-def approx_distinct_restaurants(rows: DataFrame, group: str = "country", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL restaurant ids per group (relative s.d. `rsd`)."""
+def approx_distinct_restaurants(rows: DataFrame, group: str = "country", lg_config_k: int = 16) -> DataFrame:
+    """Estimate of distinct non-NULL restaurant ids per group with a DataSketches HLL sketch.
+
+    With 2^16 buckets the relative standard error is about 0.4%, so 5% is over ten
+    standard errors; small groups are counted exactly (the sketch keeps a coupon
+    list until it fills). Sketches merge across partitions, so each task sends
+    one small sketch per group to the shuffle whatever the group's size.
+    """
     return rows.groupBy(group).agg(
-        F.approx_count_distinct("restaurant_id", rsd=rsd).cast("double").alias("approx_restaurants")
+        F.hll_sketch_estimate(F.hll_sketch_agg("restaurant_id", lg_config_k))
+        .cast("double")
+        .alias("approx_restaurants")
     )
 
 
