@@ -13,12 +13,16 @@ from pyspark.sql import types as T
 
 from tavola.schemas import DOCUMENT_SCHEMA, ENTRY_SCHEMA, FEED_PATHS, FIELDS
 
-CORRUPT_COLUMN = "_malformed_line"
 FEED_GLOB = "*.json"
 
 
 def feed_reader_schema() -> T.StructType:
-    return T.StructType(DOCUMENT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    return DOCUMENT_SCHEMA
+
+
+def feed_reader_options() -> dict[str, str]:
+    """Malformed lines are dropped (never fail the read); blank lines give nothing anyway."""
+    return {"mode": "DROPMALFORMED"}
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str = FEED_GLOB) -> DataFrame:
@@ -29,8 +33,7 @@ def read_documents(spark: SparkSession, folder: str, pattern: str = FEED_GLOB) -
     """
     raw = (
         spark.read.schema(feed_reader_schema())
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+        .options(**feed_reader_options())
         .option("pathGlobFilter", pattern)
         .json(folder)
     )
@@ -38,8 +41,8 @@ def read_documents(spark: SparkSession, folder: str, pattern: str = FEED_GLOB) -
 
 
 def documents_from(raw: DataFrame) -> DataFrame:
-    """Keep well-formed documents of a raw feed read (batch or streaming), with their file."""
-    return raw.where(F.col(CORRUPT_COLUMN).isNull()).select(
+    """The documents of a raw feed read (batch or streaming), with their file."""
+    return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         "restaurants",
@@ -100,7 +103,6 @@ def flatten_fields(entries: DataFrame, keep: list[str] | None = None, entry: str
 
 
 __all__ = [
-    "CORRUPT_COLUMN",
     "ENTRY_SCHEMA",
     "read_documents",
     "documents_from",
