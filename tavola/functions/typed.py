@@ -11,12 +11,10 @@ from pyspark.sql import types as T
 
 from tavola.schemas import FIELD_TYPES
 
-_WS = r"[\s\x00-\x20]*"
-_INT = "^" + _WS + r"[+-]?[0-9]+" + _WS + "$"
-_FLOAT = (
-    "^" + _WS + r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    r"|(?i:nan|inf|infinity))" + _WS + "$"
-)
+# Characters Spark's string-to-number cast trims around a value (ASCII control and space).
+_PAD = "".join(chr(i) for i in range(0x21))
+# Letters Java's float parser accepts beyond decimal and exponent notation (type suffixes, hex).
+_JAVA_ONLY = "fFdDxXpP"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,27 +22,32 @@ def _col(c: Column | str) -> Column:
 
 
 def to_int(c: Column | str) -> Column:
-    """A signed whole decimal number within int range (white space allowed), else NULL."""
-    text = _col(c)
-    core = F.regexp_replace(text, r"^[\s\x00-\x20]+|[\s\x00-\x20]+$", "")
-    return F.when(text.rlike(_INT), core.try_cast("int"))
+    """A signed whole decimal number within int range (white space allowed), else NULL.
+
+    `try_cast` is strict here whatever the ANSI setting: '4.5', '1e3' and
+    out-of-range values give NULL.
+    """
+    return _col(c).try_cast("int")
 
 
 def to_float(c: Column | str) -> Column:
-    """Decimal or exponent text, or NaN/Inf/Infinity (signed, any case), as the nearest 32-bit float."""
+    """Decimal or exponent text, or NaN/Inf/Infinity (signed, any case), as the nearest 32-bit float.
+
+    Text holding a type suffix or hexadecimal notation ('4.2f', '0x1p3'), which
+    Java's parser would accept, stays NULL. The check is a character translation,
+    not a regular expression, so it stays cheap on wide tables.
+    """
     text = _col(c)
-    core = F.lower(F.regexp_replace(text, r"^[\s\x00-\x20]+|[\s\x00-\x20]+$", ""))
-    unsigned = F.regexp_replace(core, r"^[+-]", "")
-    negative = core.startswith("-")
+    plain = F.length(F.translate(text, _JAVA_ONLY, "")) == F.length(text)
+    number = F.when(plain, text.try_cast("float"))
+    word = F.lower(F.trim(text, F.lit(_PAD)))
     special = (
-        F.when(unsigned == "nan", F.lit(float("nan")).cast("float"))
-        .when(
-            unsigned.isin("inf", "infinity"),
-            F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))).cast("float"),
-        )
+        F.when(word.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
+        .when(word.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
+        .when(word.isin("-inf", "-infinity"), F.lit(float("-inf")))
+        .cast("float")
     )
-    number = F.when(~unsigned.isin("nan", "inf", "infinity"), core.try_cast("float"))
-    return F.when(text.rlike(_FLOAT), F.coalesce(special, number))
+    return F.coalesce(number, special)
 
 
 def type_text_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

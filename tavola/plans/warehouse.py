@@ -77,9 +77,12 @@ def replace_summary_rows(spark: SparkSession, new: DataFrame, database: str) ->
         .join(rewrite.select(*SUMMARY_PARTITIONS).distinct(), SUMMARY_PARTITIONS, "left_anti")
         .collect()
     )
-    for part in emptied:
-        spec = ", ".join(f"{k} = {_sql_text(part[k])}" for k in SUMMARY_PARTITIONS)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+    if emptied:
+        specs = ", ".join(
+            "PARTITION (" + ", ".join(f"{k} = {_sql_text(part[k])}" for k in SUMMARY_PARTITIONS) + ")"
+            for part in emptied
+        )
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     tables.write_summary(rewrite, database, replace_all=False)
 
 
