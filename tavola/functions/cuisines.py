@@ -12,13 +12,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters a number parser ignores around a value (ASCII control and space).
+_PAD = "".join(chr(i) for i in range(0x21))
+
+
 def is_valid_cuisines(c: Column | str = "cuisines") -> Column:
     """True unless the cuisines text is NULL, empty, or reads as NaN (any case, padded).
 
-    A lone space, 'Naan', 'Infinity' and numbers are valid.
+    A lone space, 'Naan', 'Infinity' and numbers are valid. The NaN test compares
+    the trimmed, lower-cased text with the spellings of NaN instead of casting,
+    since a failed cast costs an exception per row.
     """
     text = _col(c)
-    reads_nan = F.coalesce(F.isnan(text.try_cast("double")), F.lit(False))
+    reads_nan = F.lower(F.trim(text, F.lit(_PAD))).isin("nan", "+nan", "-nan")
     return text.isNotNull() & (text != F.lit("")) & ~reads_nan
 
 
