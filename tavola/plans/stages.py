@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tavola.functions import format_utc, type_text_columns
 from tavola.operators.joins import size_checked
 from tavola.plans.warehouse import store_summary
-from tavola.runlog import record_run
+from tavola.runlog import record_file_runs, record_run
 from tavola.schemas import BATCH_COLUMN, COUNTRY_TABLE, FIELDS, SIGHTING_COLUMNS, SNAPSHOT_TABLE, STAMP_FORMAT
 from tavola.sources import feed, staged, tables
 from tavola.sources.country_file import read_country_file
@@ -51,10 +51,9 @@ def feed_entries(spark: SparkSession, landing: str) -> DataFrame:
     return feed.flatten_fields(entries, keep=["file_name", "modified_at"])
 
 
-def _log_files(spark: SparkSession, database: str, step: str, names: list[str], start: datetime, status: str) -> None:
+def _log_files(files: DataFrame, database: str, step: str, start: datetime, status: str) -> None:
     end = max(datetime.now(timezone.utc).replace(microsecond=0), start)
-    for name in names:
-        record_run(spark, database, step, f"{step} {name}", start, end, status)
+    record_file_runs(files.select("file_name"), database, step, start, end, status)
 
 
 def _now() -> datetime:
@@ -73,15 +72,15 @@ def feed_to_tsv(
     tables.create_tables(spark, database)
     start = _now()
     files = staged.list_files(spark, landing, feed.FEED_GLOB).select("file_name")
-    manifest = stamp_files(files, run_ts).cache()
-    names = [r["file_name"] for r in manifest.select("file_name").collect()]
+    manifest = stamp_files(files, run_ts)
     try:
         entries = feed_entries(spark, landing).join(size_checked(manifest), "file_name")
-        staged.write_tsv(entries.select(*FIELDS, BATCH_COLUMN), destination, partition_by=[BATCH_COLUMN])
+        one_file_each = entries.select(*FIELDS, BATCH_COLUMN).repartition(BATCH_COLUMN)
+        staged.write_tsv(one_file_each, destination, partition_by=[BATCH_COLUMN])
     except BaseException:
-        _log_files(spark, database, FEED_STEP, names, start, "FAILED")
+        _log_files(files, database, FEED_STEP, start, "FAILED")
         raise
-    _log_files(spark, database, FEED_STEP, names, start, "SUCCEEDED")
+    _log_files(files, database, FEED_STEP, start, "SUCCEEDED")
     return manifest
 
 
@@ -126,24 +125,23 @@ def warehouse_load(
     """
     tables.create_tables(spark, database)
     start = _now()
-    names: list[str] = []
+    files = _staged_files(spark, staged_dirs, stage_one_dirs)
     try:
         load_countries(spark, country_file, database)
         rows = staged_records(spark, staged_dirs, stage_one_dirs)
-        names = [r["file_name"] for r in _staged_file_names(spark, staged_dirs, stage_one_dirs)]
         tables.append_snapshot(rows.select(*SIGHTING_COLUMNS), database)
     except BaseException:
-        _log_files(spark, database, LOAD_STEP, names or ["(load)"], start, "FAILED")
+        _log_files(files, database, LOAD_STEP, start, "FAILED")
         raise
-    _log_files(spark, database, LOAD_STEP, names, start, "SUCCEEDED")
+    _log_files(files, database, LOAD_STEP, start, "SUCCEEDED")
 
 
-def _staged_file_names(spark: SparkSession, staged_dirs: list[str], stage_one_dirs: list[str] | None):
+def _staged_files(spark: SparkSession, staged_dirs: list[str], stage_one_dirs: list[str] | None) -> DataFrame:
     listings = [staged.list_files(spark, d, staged.STAGED_GLOB) for d in staged_dirs + list(stage_one_dirs or [])]
     out = listings[0]
     for other in listings[1:]:
         out = out.union(other)
-    return out.select("file_name").collect()
+    return out.select("file_name")
 
 
 def feed_snapshot_rows(spark: SparkSession, landing: str, run_ts: datetime) -> DataFrame:

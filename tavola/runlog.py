@@ -5,7 +5,8 @@ from __future__ import annotations
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tavola.schemas import RUN_LOG_SCHEMA
 from tavola.sources.tables import append_runs
@@ -34,6 +35,26 @@ def record_run(
     append_runs(spark.createDataFrame([row], RUN_LOG_SCHEMA), database)
 
 
+def record_file_runs(
+    files: DataFrame,
+    database: str,
+    step: str,
+    start: datetime,
+    end: datetime,
+    status: str,
+) -> None:
+    """Append one run-log row per file of `files` (column `file_name`), built and written by Spark."""
+    rows = files.select(
+        F.lit(job_id_for(start)).cast("bigint").alias("job_id"),
+        F.lit(step).alias("job_step"),
+        F.concat(F.lit(f"{step} "), F.col("file_name")).alias("spark_submit_command"),
+        F.lit(start).cast("timestamp").alias("job_start_time"),
+        F.lit(end).cast("timestamp").alias("job_end_time"),
+        F.lit(status).alias("job_status"),
+    )
+    append_runs(rows, database)
+
+
 @contextmanager
 def logged_step(spark: SparkSession, database: str, step: str, command: str | None = None):
     """Run a block as one logged job: SUCCEEDED on return, FAILED (and re-raised) on error."""
