@@ -17,6 +17,7 @@ from tavola.operators.snapshot import (
     valid_sightings,
 )
 from tavola.schemas import BATCH_COLUMN, FIELDS
+from tavola.workspace import cut_lineage
 
 COMPARED_COLUMNS = FIELDS[1:]
 SCD2_TRACKED = [
@@ -127,8 +128,10 @@ def stale_restaurants(
 ) -> DataFrame:
     """Restaurants whose newest valid sighting is more than `days` days older than the newest batch."""
     rows = valid_sightings(sightings)
-    last = rows.groupBy("restaurant_id").agg(F.max(BATCH_COLUMN).alias("last_file_date"))
-    newest = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    # One pass over the sightings: the per-restaurant newest stamps, materialised;
+    # the overall newest stamp is the largest of them.
+    last = cut_lineage(rows.groupBy("restaurant_id").agg(F.max(BATCH_COLUMN).alias("last_file_date")))
+    newest = last.agg(F.max("last_file_date")).first()[0]
     if newest is None:
         return last.limit(0).select(
             "restaurant_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tavola.operators.joins import size_checked
 from tavola.operators.snapshot import pick_first
+from tavola.workspace import cut_lineage
 
 
 def _majority(rows: DataFrame, keys: list[str], label: str, out: str) -> DataFrame:
@@ -32,12 +33,24 @@ def fit_rating_text(sightings: DataFrame) -> dict[str, DataFrame]:
         F.round(F.col("aggregate_rating").cast("double"), 1).alias("_r1"),
         "rating_text",
     )
-    exact = _majority(train, ["aggregate_rating"], "rating_text", "_p_exact")
-    coarse = _majority(train, ["_r1"], "rating_text", "_p_coarse")
-    overall = _majority(train.withColumn("_all", F.lit(1)), ["_all"], "rating_text", "_p_all")
+    # One pass over the sightings builds the (rating, text) counts; the three
+    # small model tables are derived from that materialised table.
+    counts = cut_lineage(
+        train.groupBy("aggregate_rating", "_r1", "rating_text").agg(F.count(F.lit(1)).alias("_w"))
+    )
+    exact = cut_lineage(_weighted_majority(counts, ["aggregate_rating"], "_p_exact"))
+    coarse = cut_lineage(_weighted_majority(counts, ["_r1"], "_p_coarse"))
+    overall = cut_lineage(_weighted_majority(counts.withColumn("_all", F.lit(1)), ["_all"], "_p_all"))
     return {"exact": exact, "coarse": coarse, "overall": overall}
 
 
+def _weighted_majority(counts: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """The text with the largest summed count per key (ties: smallest text)."""
+    sums = counts.groupBy(*keys, "rating_text").agg(F.sum("_w").alias("_n"))
+    top = pick_first(sums, keys, [F.col("_n").desc(), F.col("rating_text").asc()])
+    return top.select(*keys, F.col("rating_text").alias(out))
+
+
 def rating_text_model(summary: DataFrame, sightings: DataFrame) -> DataFrame:
     """Predict each summary restaurant's rating text from its rating and flag disagreements."""
     model = fit_rating_text(sightings)
@@ -73,6 +86,8 @@ def price_range_imputation(summary: DataFrame, seed: int = 7, max_depth: int = 1
     from pyspark.ml.feature import StringIndexer, VectorAssembler
 
     cost = F.col("average_cost_for_two")
+    # Materialised once: fitting, checking and predicting all read this small
+    # table instead of recomputing the summary each time.
     base = summary.select(
         "restaurant_id",
         "price_range",
@@ -80,6 +95,7 @@ def price_range_imputation(summary: DataFrame, seed: int = 7, max_depth: int = 1
         F.coalesce(F.col("country_code").cast("string"), F.lit("")).alias("country_key"),
         F.when(cost.isNotNull() & ~F.isnan(cost), cost.cast("double")).otherwise(F.lit(-1.0)).alias("cost"),
     )
+    base = cut_lineage(base)
     labelled = base.where(F.col("price_range").isNotNull() & (F.col("cost") > 0))
     train, held = labelled.randomSplit([0.8, 0.2], seed=seed)
 
