@@ -189,3 +189,26 @@ def votes_trend(
         slope.alias("slope_per_day"),
         (F.col("_mv") - slope * F.col("_mt")).alias("intercept"),
     )
+
+
+def summary_delta(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Restaurants whose summary row a new batch adds or changes, with old and new batch and colour.
+
+    Both inputs are summaries (one row per restaurant id, NULL ids as one
+    group); rows equal in every column are left out.
+    """
+    cols = after.columns
+    b = before.select(*[F.col(c).alias(f"_b_{c}") for c in cols])
+    joined = after.join(b, after["restaurant_id"].eqNullSafe(b["_b_restaurant_id"]), "left")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_b_{c}"))
+    existed = F.col("_b_p_filedate").isNotNull()
+    return joined.where(~existed | ~same).select(
+        "restaurant_id",
+        F.when(existed, F.lit("updated")).otherwise(F.lit("added")).alias("change"),
+        F.col("_b_p_filedate").alias("previous_file_date"),
+        F.col("p_filedate").alias("file_date"),
+        F.col("_b_m_rating_colour").alias("previous_colour"),
+        F.col("m_rating_colour").alias("colour"),
+    )

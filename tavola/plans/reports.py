@@ -7,6 +7,7 @@ Each function takes a SparkSession and the folder holding the input tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tavola.functions import cuisine_class as cuisine_class_of
 from tavola.functions import rating_colour as rating_colour_of
@@ -219,3 +220,12 @@ def job_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.job_log_anomalies(inputs.job_runs(spark, data_dir))
+
+
+def summary_batch_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the newest batch changes in the summary: added restaurants and changed rows."""
+    s = inputs.sightings(spark, data_dir)
+    c = inputs.countries(spark, data_dir)
+    newest = inputs.newest_batch(s)
+    before = build_summary(s.where(~F.col(BATCH_COLUMN).eqNullSafe(F.lit(newest))), c)
+    return history.summary_delta(before, build_summary(s, c))
