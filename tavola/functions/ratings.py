@@ -17,7 +17,8 @@ def rating_colour(
 
     By default each bound is the 32-bit float nearest its decimal, so a stored
     2.4 falls in its band. With `widen=True` the 32-bit rating is widened to a
-    64-bit float and compared with 64-bit bounds, as the original job did;
+    64-bit float and compared with 64-bit bounds, as earlier versions of the
+    summary did;
     then 1.9, 2.4, 3.4, 3.9 and 4.4 fall outside their bands.
     """
     r = F.col(rating) if isinstance(rating, str) else rating

@@ -12,7 +12,6 @@ from tavola.schemas import (
     BATCH_COLUMN,
     DEFAULT_CREATE_DATETIME,
     DEFAULT_USER_ID,
-    FIELDS,
     MISSING_TEXT,
     SIGHTING_COLUMNS,
     SUMMARY_COLUMNS,
@@ -152,7 +151,6 @@ def snapshot_columns(df: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "FIELDS",
     "snapshot_order",
     "pick_first",
     "latest_snapshot",

@@ -40,7 +40,7 @@ def rating_colour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_colour_widened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sighting's rating colour as the original job computed it (64-bit bounds)."""
+    """Every sighting's rating colour with the rating widened to 64 bits before comparing (legacy bands)."""
     s = inputs.sightings(spark, data_dir)
     return s.select(
         "restaurant_id", BATCH_COLUMN, "aggregate_rating",

@@ -2,7 +2,7 @@
 
 Each function takes a SparkSession and the folder holding the input tables.
 Tables live in databases placed under the shared working folder (see
-`tavola.workspace`); a job whose contract names no database uses a new one.
+`tavola.workspace`); a job that is given no database uses a new one.
 """
 
 from __future__ import annotations

@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 import os
 
-from pyspark.sql import functions as F
-
 from tavola.functions import type_text_columns
 from tavola.operators.feed_audit import classify_lines, feed_file_report
 from tavola.plans.exports import export_snapshot, read_export
@@ -131,4 +129,3 @@ def test_country_file(spark, scratch):
 
 def test_fields_listed_once():
     assert len(FIELDS) == 20 and len(set(FIELDS)) == 20
-    assert F is not None
