@@ -53,7 +53,9 @@ def store_summary(
     return rows
 
 
-def replace_summary_rows(spark: SparkSession, new: DataFrame, database: str) -> None:
+def replace_summary_rows(
+    spark: SparkSession, new: DataFrame, database: str, old_partitions: DataFrame | None = None
+) -> None:
     """Replace the stored summary rows of the restaurants in `new` by the rows of `new`.
 
     A replaced row leaves its old (p_filedate, p_country_name) partition. Only
@@ -61,10 +63,25 @@ def replace_summary_rows(spark: SparkSession, new: DataFrame, database: str) ->
     overwrite); a partition left empty is dropped; all others stay untouched.
     Replacing the same rows twice gives the same table, so a replayed
     micro-batch is harmless.
+
+    When the caller knows where the replaced rows live (`old_partitions`, the
+    (p_filedate, p_country_name) of their previous rows), only those partitions
+    and the new rows' partitions are read; otherwise the whole table is searched.
     """
     table = tables.qualified(database, SUMMARY_TABLE)
     new = cut_lineage(new.select(*tables.SUMMARY_COLUMNS))
     stored = spark.table(table)
+    if old_partitions is not None:
+        parts = (
+            old_partitions.select(*SUMMARY_PARTITIONS)
+            .union(new.select(*SUMMARY_PARTITIONS))
+            .distinct()
+            .collect()
+        )
+        dates = sorted({r["p_filedate"] for r in parts})
+        names = sorted({r["p_country_name"] for r in parts})
+        # A superset of the touched partitions, as plain partition filters Spark prunes on.
+        stored = stored.where(F.col("p_filedate").isin(dates) & F.col("p_country_name").isin(names))
     ids = new.select(F.col("restaurant_id").alias("_id"))
     same_id = stored["restaurant_id"].eqNullSafe(ids["_id"])
     replaced = stored.join(ids, same_id, "left_semi")
