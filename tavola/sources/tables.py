@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,17 +94,23 @@ def scan(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(qualified(database, table))
 
 
+# Spark reads the partition overwrite mode of `insertInto` from the session (the
+# writer option is ignored there), so writes that set it are serialised.
+_OVERWRITE_MODE_LOCK = threading.Lock()
+
+
 @contextmanager
 def _session_conf(spark: SparkSession, key: str, value: str):
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
+    with _OVERWRITE_MODE_LOCK:
+        old = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if old is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, old)
 
 
 def append_snapshot(rows: DataFrame, database: str, file_date: str | None = None) -> None:
