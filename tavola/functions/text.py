@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def nfkc(values: pd.Series) -> pd.Series:
-    """Unicode NFKC normal form of each text value (NULL stays NULL)."""
-    return values.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
-
-
 def normalize_text(c: Column | str) -> Column:
     """Unicode NFKC, full lower case, white-space runs made one space, then trimmed.
 
