@@ -20,6 +20,7 @@ from tavola.runlog import record_file_runs, record_run
 from tavola.schemas import BATCH_COLUMN, COUNTRY_TABLE, FIELDS, SIGHTING_COLUMNS, SNAPSHOT_TABLE, STAMP_FORMAT
 from tavola.sources import feed, staged, tables
 from tavola.sources.country_file import read_country_file
+from tavola.workspace import cut_lineage
 
 FEED_STEP = "module_1"
 LOAD_STEP = "module_2"
@@ -29,17 +30,33 @@ def _session_tz(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
 
 
-def stamp_files(files: DataFrame, run_ts: datetime) -> DataFrame:
-    """Give each file its own batch stamp: `run_ts` plus (rank by name − 1) seconds, in UTC.
+def rank_by_name(files: DataFrame, column: str = "file_name") -> DataFrame:
+    """Add `rank`: each row's position (from 1) in byte order of `column`, computed without one global task.
 
-    Ranking needs one global order over the file list; the list has one row per
-    file (metadata, not data), so a single sorted partition is fine.
+    Rows are range-partitioned and sorted by name; each partition's row count
+    gives its starting offset (a table with one row per partition), and a row's
+    rank is its partition's offset plus its position inside the partition. The
+    tagged rows are checkpointed so both uses see the same partitioning.
     """
+    ordered = files.repartitionByRange(F.col(column)).sortWithinPartitions(column)
+    tagged = cut_lineage(
+        ordered.withColumns({"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
+    )
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    ranked = tagged.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
+    rank = F.col("_offset") + (F.col("_seq") - F.col("_first")) + F.lit(1)
+    return ranked.withColumn("rank", rank).drop("_part", "_seq", "_first", "_offset")
+
+
+def stamp_files(files: DataFrame, run_ts: datetime) -> DataFrame:
+    """Give each file its own batch stamp: `run_ts` plus (rank by name − 1) seconds, in UTC."""
     spark = files.sparkSession
-    rank = F.row_number().over(Window.orderBy(F.col("file_name").asc()))
     start = int(run_ts.astimezone(timezone.utc).timestamp())
-    stamp = F.timestamp_seconds(F.lit(start) + rank - F.lit(1))
-    return files.select(
+    ranked = rank_by_name(files.select("file_name"))
+    stamp = F.timestamp_seconds(F.lit(start) + F.col("rank") - F.lit(1))
+    return ranked.select(
         "file_name", format_utc(stamp, STAMP_FORMAT, _session_tz(spark)).alias(BATCH_COLUMN)
     )
 

@@ -129,3 +129,14 @@ def test_country_file(spark, scratch):
 
 def test_fields_listed_once():
     assert len(FIELDS) == 20 and len(set(FIELDS)) == 20
+
+
+def test_rank_by_name_is_global(spark):
+    from tavola.plans.stages import rank_by_name
+
+    # Made-up file names, spread over many partitions, including non-ASCII and mixed case.
+    names = [f"feed_{i:05d}.json" for i in range(997)] + ["Feed_A.json", "feed_é.json", "feed_Z.json"]
+    df = spark.createDataFrame([(n,) for n in names], "file_name string").repartition(7)
+    got = {r["file_name"]: r["rank"] for r in rank_by_name(df).collect()}
+    want = {n: i + 1 for i, n in enumerate(sorted(names, key=lambda s: s.encode("utf-8")))}
+    assert got == want
