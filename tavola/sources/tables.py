@@ -160,7 +160,7 @@ def replace_countries(countries: DataFrame, database: str) -> None:
     if conflicts:
         codes = ", ".join(str(r["country_code"]) for r in conflicts)
         raise ValueError(f"country codes with conflicting names: {codes}")
-    rows.coalesce(1).write.insertInto(qualified(database, COUNTRY_TABLE), overwrite=True)
+    rows.write.insertInto(qualified(database, COUNTRY_TABLE), overwrite=True)
 
 
 def append_runs(rows: DataFrame, database: str) -> None:
