@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tavola.functions import cuisine_items, is_valid_cuisines
@@ -38,8 +39,12 @@ def test_price_range_imputation(spark, sf001):
     assert any(r["imputed"] for r in out)
 
 
-def test_approx_distinct_within_bound(spark, sf001):
-    rows = country_join(inputs.sightings(spark, sf001), inputs.countries(spark, sf001))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_within_bound(spark, folder):
+    from tests.conftest import data_dir
+
+    d = data_dir(folder)
+    rows = country_join(inputs.sightings(spark, d), inputs.countries(spark, d))
     est = {r["country"]: r["approx_restaurants"] for r in approx.approx_distinct_restaurants(rows).collect()}
     exact = {r["country"]: r["n"] for r in rows.groupBy("country").agg(F.countDistinct("restaurant_id").alias("n")).collect()}
     assert set(est) == set(exact)
