@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions import normalize_text
+from tavola.operators.components import connected_components
 from tavola.operators.reports import usable_coordinates
 from tavola.operators.snapshot import latest_snapshot, valid_cuisine_filter
-from tavola.workspace import cut_lineage
 
 EARTH_RADIUS_M = 6_371_008.8
 
@@ -62,43 +62,6 @@ def _star_edges(listings: DataFrame, key: F.Column, usable: F.Column) -> DataFra
     ).select(F.col("restaurant_id").alias("src"), F.col("_root").alias("dst"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every node of an undirected edge list with the smallest node of its component.
-
-    Min-label propagation with pointer jumping: each round every node takes the
-    smallest label among itself and its neighbours, then the label of its label,
-    so chains collapse in a logarithmic number of rounds. Each round's labels are
-    checkpointed to the shared folder, which keeps plans small and survives lost
-    executors.
-    """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.distinct())
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
-    labels = cut_lineage(labels.withColumnRenamed("src", "node"))
-    for _ in range(max_rounds):
-        neigh = both.join(labels, both.dst == labels.node).groupBy(both.src).agg(
-            F.min("label").alias("_nl")
-        )
-        step = labels.join(neigh, labels.node == neigh.src, "left").select(
-            "node", F.least("label", F.coalesce("_nl", "label")).alias("label")
-        )
-        step = cut_lineage(step)
-        hop = step.alias("s").join(
-            step.alias("t"), F.col("s.label") == F.col("t.node"), "left"
-        ).select(
-            F.col("s.node").alias("node"),
-            F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
-        )
-        hop = cut_lineage(hop)
-        moved = hop.join(labels, "node").where(hop.label != labels.label).limit(1).count()
-        labels = hop
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def listing_clusters(listings: DataFrame) -> DataFrame:
     """Clusters of ids linked, transitively, by equal normalised address or equal exact coordinates."""
     x, y = F.col("longitude"), F.col("latitude")

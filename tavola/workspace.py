@@ -53,6 +53,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Write `df` once to a new shared folder; return the table read back, and the folder.
+
+    The caller hands the folder to `remove_stored` when nothing reads it any more.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), folder
+
+
+def remove_stored(spark: SparkSession, *folders: str) -> None:
+    """Delete folders that `stored` made in this run."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def database_at_fresh_location(spark: SparkSession, name: str) -> str:
     """Create database `name` if absent, placed in a new folder under the shared working folder."""
     location = fresh_folder(spark, f"db-{name}")
