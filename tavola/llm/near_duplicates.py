@@ -25,6 +25,8 @@ from tavola.operators.components import connected_components
 from tavola.workspace import remove_stored, stored
 
 BITS = 64
+#: What comparing two fingerprints costs against shuffling one probe.
+COMPARISON = 0.02
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,7 @@ def expected_cost(total: int, both: np.ndarray, bits: tuple[int, ...], threshold
         agree = p * p + (1 - p) * (1 - p)
         distances = np.convolve(distances, [agree, 1 - agree])
     probes = sum(comb(len(bits), k) for k in range(threshold + 1))
-    return total * (1.0 + probes) + total * total / 2 * float(distances[: threshold + 1].sum())
+    return total * (1.0 + probes) + COMPARISON * total * total / 2 * float(distances[: threshold + 1].sum())
 
 
 def plan_partitions(total: int, both: np.ndarray, max_bits: int) -> list[Partition]:
