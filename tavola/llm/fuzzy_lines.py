@@ -21,7 +21,7 @@ from tavola.workspace import remove_stored, stored
 #: Fingerprint bits in which linked lines may differ, and the least edit similarity.
 MAX_BITS = 3
 SIMILARITY = 0.8
-#: Words that a fingerprint looks at: all of most lines, those of smallest hash of longer ones.
+#: Distinct words that a fingerprint looks at: all of most lines, those of smallest hash of longer ones.
 #: Their bits are summed in 8-bit counters, eight to a long, without a carry.
 SKETCH_WORDS = 127
 BYTE_ONES = 0x0101010101010101
@@ -38,12 +38,17 @@ def _shifted(value: Column, bits: int) -> Column:
 
 
 def _sketch(words: Column) -> Column:
-    """The words a fingerprint is made of; a fair sample where there are too many."""
-    smallest = F.slice(
-        F.array_sort(F.transform(F.array_distinct(words), lambda w: F.struct(F.xxhash64(w).alias("hash"), w.alias("word")))),
-        1, SKETCH_WORDS,
-    )
-    return F.when(F.size(words) <= SKETCH_WORDS, words).otherwise(F.transform(smallest, lambda x: x["word"]))
+    """The words a fingerprint is made of; a fair sample where there are too many.
+
+    Each counts once, or a mark repeated between words would outvote them all.
+    """
+
+    def smallest(distinct: Column) -> Column:
+        hashed = F.transform(distinct, lambda w: F.struct(F.xxhash64(w).alias("hash"), w.alias("word")))
+        sample = F.transform(F.slice(F.array_sort(hashed), 1, SKETCH_WORDS), lambda x: x["word"])
+        return F.when(F.size(distinct) <= SKETCH_WORDS, distinct).otherwise(sample)
+
+    return let(F.array_distinct(words), smallest)
 
 
 def line_fingerprints(lines: DataFrame) -> DataFrame:
