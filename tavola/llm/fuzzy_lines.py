@@ -108,18 +108,9 @@ def _similar(a: Column, b: Column) -> Column:
     return (F.abs(F.length(a) - F.length(b)) <= F.floor(longer * (1 - SIMILARITY) + 1e-9)) & similar
 
 
-def _links(documents: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs of distinct lines (by hash) that are close in fingerprint and in edits."""
-    keyed = distinct.select("hash", "value", F.explode(_block_keys(F.col("value"), distinct.count())).alias("key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    close = (
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.hash") < F.col("b.hash"))
-        & (F.bit_count(F.col("a.value").bitwiseXOR(F.col("b.value"))) <= MAX_BITS)
-    )
-    pairs, folder = stored(
-        a.join(b, close).select(F.col("a.hash").alias("src"), F.col("b.hash").alias("dst")).distinct(), "line-pairs"
-    )
+def _similar_pairs(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those pairs of line hashes (src, dst) whose texts are similar in edits."""
+    pairs, folder = stored(pairs.distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("hash")).distinct()
     texts = _lines(documents).select(F.xxhash64("plain").alias("hash"), "plain").join(wanted, "hash")
     texts, kept = stored(texts.groupBy("hash").agg(F.min("plain").alias("plain")), "line-texts")
@@ -131,6 +122,40 @@ def _links(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     return links
 
 
+def _links(documents: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Links that join all distinct lines (by hash) close in fingerprint and in edits.
+
+    Lines that share a key are first compared with one of them only. Pairs are
+    formed just between lines which that leaves in different groups, so a crowd
+    of variants of one line costs a link for each, not for each pair.
+    """
+
+    def close(a: Column, b: Column) -> Column:
+        return F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS
+
+    lines = distinct.count()
+    keyed = distinct.select("hash", "value", F.explode(_block_keys(F.col("value"), lines)).alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min(F.struct("hash", "value")).alias("leader"), F.count(F.lit(1)).alias("n"))
+    stars = keyed.join(leaders.where(F.col("n") > 1), "key").where(
+        (F.col("hash") != F.col("leader.hash")) & close(F.col("value"), F.col("leader.value"))
+    )
+    first = _similar_pairs(documents, stars.select(F.col("hash").alias("src"), F.col("leader.hash").alias("dst")))
+
+    groups = connected_components(first).withColumnRenamed("node", "hash")
+    members = distinct.join(groups, "hash", "left").select(
+        "hash", "value", F.coalesce("component", "hash").alias("component"),
+        F.explode(_block_keys(F.col("value"), lines)).alias("key"),
+    )
+    a, b = members.alias("a"), members.alias("b")
+    apart = (
+        (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.component") < F.col("b.component"))
+        & close(F.col("a.value"), F.col("b.value"))
+    )
+    rest = a.join(b, apart).select(F.col("a.hash").alias("src"), F.col("b.hash").alias("dst"))
+    return first.union(_similar_pairs(documents, rest))
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """doc_id and line_no (from 0) of every line that repeats an earlier one, exactly or nearly.
 
