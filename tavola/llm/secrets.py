@@ -32,6 +32,8 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Characters told apart by the models; all others share one more class.
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CLASSES = len(LETTERS) + 1
+#: How many sightings of a character weigh as much as the frequencies of single characters.
+LEAN = 5.0
 #: Least log-likelihood ratio of a secret: in all, and for each pair of characters.
 LEAST_RATIO = 8.0
 LEAST_RATIO_PER_PAIR = 0.3
@@ -82,19 +84,25 @@ def _pairs(value: Column) -> Column:
 def pair_ratios(samples: DataFrame) -> list[float]:
     """log P(next | character) under the random model minus that under the identifier model.
 
-    samples: value and `is_random`. All samples are counted; unseen pairs are
-    smoothed, so without samples of either kind every ratio is near 0.
+    samples: value and `is_random`. All samples are counted; a character rarely
+    seen leans on how common the next one is by itself. Without samples of both
+    kinds every ratio is 0.
     """
     counts = samples.select("is_random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("pair").agg(
         count_of(F.col("is_random")).alias("random"), count_of(~F.col("is_random")).alias("ordinary")
     )
     seen = {r["pair"]: (r["random"], r["ordinary"]) for r in counts.collect()}  # at most CLASSES squared
-    ratios = []
-    for first in range(CLASSES):
-        row = [seen.get(first * CLASSES + second, (0, 0)) for second in range(CLASSES)]
-        totals = [sum(r[k] for r in row) + CLASSES for k in (0, 1)]
-        ratios += [log((r + 1) / totals[0]) - log((o + 1) / totals[1]) for r, o in row]
-    return ratios
+    models = []
+    for side in (0, 1):
+        pairs = [seen.get(p, (0, 0))[side] for p in range(CLASSES**2)]
+        if not any(pairs):
+            return [0.0] * CLASSES**2
+        single = [(sum(pairs[c::CLASSES]) + 1) / (sum(pairs) + CLASSES) for c in range(CLASSES)]
+        totals = [sum(pairs[c * CLASSES : (c + 1) * CLASSES]) for c in range(CLASSES)]
+        models.append([
+            log((n + LEAN * single[p % CLASSES]) / (totals[p // CLASSES] + LEAN)) for p, n in enumerate(pairs)
+        ])
+    return [r - o for r, o in zip(*models)]
 
 
 def _looks_random(value: Column, ratios: list[float]) -> Column:

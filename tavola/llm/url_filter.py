@@ -125,9 +125,9 @@ def fit_url_model(labelled: DataFrame) -> UrlModel:
     ).orderBy("step").collect()  # scores are bounded, so the steps are too
     totals = {side: max(sum(r[side] for r in steps), 1) for side in ("accepted", "rejected")}
     best, told = (0.0, steps[0]["step"]), 0.0
-    for row in steps:  # refuse everything up to and including this step
+    for row, following in zip(steps, [*steps[1:], steps[-1]]):  # refuse everything up to and including this step
         told += row["rejected"] / totals["rejected"] - row["accepted"] / totals["accepted"]
-        best = max(best, (told, row["step"] + 1))
+        best = max(best, (told, (row["step"] + 1 + max(following["step"], row["step"] + 1)) / 2))
     return UrlModel(model.differences, best[1] / STEPS)
 
 

@@ -185,7 +185,7 @@ def test_main_text_of_unseen_layouts():
         body = "".join(f"<p>{prose(30)}.</p>" for _ in range(4))
         return f"<nav><a>{prose(2)}</a></nav><article><h1>{prose(5)}</h1>{body}</article><footer>&copy; {i}</footer>"
 
-    tagger = fit_tagger(labelled_pages([page(i) for i in range(80)]))
+    tagger = fit_tagger(labelled_pages([page(i) for i in range(300)]))
     a, b = prose(30) + ".", prose(25) + "."
     html = (f'<div class="menu"><a>Home</a></div><div class="post-content"><h1>Tea &amp; cake</h1><p>{a}<p>{b}</div>'
             f'<div id="comments"><p>{prose(9)}.</p></div><script>var x="</p>";</script>')
