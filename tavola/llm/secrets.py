@@ -94,7 +94,8 @@ def pair_ratios(samples: DataFrame) -> list[float]:
     seen = {r["pair"]: (r["random"], r["ordinary"]) for r in counts.collect()}  # at most CLASSES squared
     models = []
     for side in (0, 1):
-        pairs = [seen.get(p, (0, 0))[side] for p in range(CLASSES**2)]
+        # The strings to judge are among the ordinary samples: one sighting less, so none vouches for itself.
+        pairs = [max(seen.get(p, (0, 0))[side] - side, 0) for p in range(CLASSES**2)]
         if not any(pairs):
             return [0.0] * CLASSES**2
         single = [(sum(pairs[c::CLASSES]) + 1) / (sum(pairs) + CLASSES) for c in range(CLASSES)]
