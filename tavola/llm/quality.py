@@ -60,16 +60,15 @@ def _repeated_words(words: Column) -> Column:
         )
 
     def repeated(h: Column) -> Column:
-        ordered = F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
+        ordered = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
         twins = let(
             ordered,
             lambda o: F.filter(
                 o,
-                lambda x, i: (x["hash"] == F.get(o, i - 1)["hash"]).eqNullSafe(True)
-                | (x["hash"] == F.get(o, i + 1)["hash"]).eqNullSafe(True),
+                lambda x, i: (x["hash"] == F.get(o, i - 1)["hash"]) | (x["hash"] == F.get(o, i + 1)["hash"]),
             ),
         )
-        places = F.array_sort(F.transform(twins, lambda x: x["at"]))
+        places = F.sort_array(F.transform(twins, lambda x: x["at"]))
         return F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(places))
 
     return let(hashes, repeated)
@@ -85,9 +84,9 @@ def text_statistics(text: Column) -> Column:
     text = whole_text(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counts = {
-        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
-        "n_exclamations": F.regexp_count(text, F.lit("!")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")),
+        "n_exclamations": F.length(F.regexp_replace(text, "[^!]+", "")),
+        "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")),
     }
     of_lines = let(lines, lambda found: F.struct(
         F.size(found).alias("n_lines"), (F.size(found) - F.size(F.array_distinct(found))).alias("n_dup_lines")
