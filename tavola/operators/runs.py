@@ -22,8 +22,8 @@ def job_run_stats(runs: DataFrame) -> DataFrame:
     """Daily (UTC) run counts, outcomes and duration figures per step."""
     rows = runs.dropDuplicates().where(F.col("job_start_time").isNotNull())
     start, end = F.col("job_start_time"), F.col("job_end_time")
-    secs = F.unix_seconds(end) - F.unix_seconds(start)
-    duration = F.when(end.isNotNull() & (end >= start), secs.cast("double"))
+    secs = (F.unix_micros(end) - F.unix_micros(start)) / 1_000_000
+    duration = F.when(end.isNotNull() & (end >= start), secs)
     day = F.date_from_unix_date(F.floor(F.unix_seconds(start) / 86400).cast("int"))
     status = F.col("job_status")
     out = rows.groupBy(day.alias("day"), "job_step").agg(
@@ -66,5 +66,5 @@ def job_log_anomalies(runs: DataFrame) -> DataFrame:
 def run_log_retention(runs: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
     """Rows ended after `as_of` minus (`days` + 1) whole days: what a `-mtime +days` purge keeps."""
     limit = as_of - timedelta(days=days + 1)
-    cutoff = int(limit.timestamp())
-    return runs.where(F.unix_seconds(F.col("job_end_time")) > F.lit(cutoff))
+    cutoff = round(limit.timestamp() * 1_000_000)
+    return runs.where(F.unix_micros(F.col("job_end_time")) > F.lit(cutoff))

@@ -44,11 +44,21 @@ def newest_batch(rows: DataFrame, rank: int = 1) -> str | None:
     return found[rank - 1] if len(found) >= rank else None
 
 
-def country_name(countries_df: DataFrame, code: int) -> str | None:
-    """The listed name of one country code (the smallest, should copies disagree)."""
+def required_batch(rows: DataFrame, rank: int = 1) -> str:
+    """As newest_batch, but a missing batch is an error: a rerun without its filter would replace everything."""
+    found = newest_batch(rows, rank)
+    if found is None:
+        raise LookupError(f"there is no batch of rank {rank} to run for")
+    return found
+
+
+def country_name(countries_df: DataFrame, code: int) -> str:
+    """The listed name of one country code (the smallest, should copies disagree); an unlisted code is an error."""
     row = (
         countries_df.where(F.col("country_code") == F.lit(code))
         .agg(F.min("country").alias("name"))
         .first()
     )
-    return row["name"] if row else None
+    if row["name"] is None:
+        raise LookupError(f"country code {code} is not listed")
+    return row["name"]

@@ -129,7 +129,7 @@ def restaurant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rerun(spark: SparkSession, data_dir: str, by_batch: bool, by_country: bool) -> DataFrame:
     s = inputs.sightings(spark, data_dir)
     c = inputs.countries(spark, data_dir)
-    batch = inputs.newest_batch(s) if by_batch else None
+    batch = inputs.required_batch(s) if by_batch else None
     name = inputs.country_name(c, 1) if by_country else None
     db = scratch_database(spark, "rerun")
     store_summary(spark, s, c, db, file_date=batch, country=name)
@@ -155,10 +155,10 @@ def summary_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full summary, then a rerun for the second-newest batch and code 1's country over it."""
     s = inputs.sightings(spark, data_dir)
     c = inputs.countries(spark, data_dir)
+    batch = inputs.required_batch(s, rank=2)
+    name = inputs.country_name(c, 1)
     db = scratch_database(spark, "overwrite")
     store_summary(spark, s, c, db)
-    batch = inputs.newest_batch(s, rank=2)
-    name = inputs.country_name(c, 1)
     store_summary(spark, s, c, db, file_date=batch, country=name)
     return tables.scan(spark, db, SUMMARY_TABLE)
 

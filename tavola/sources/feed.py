@@ -1,8 +1,8 @@
 """The JSON listing feed: line-delimited documents, each holding a `restaurants` list.
 
 Every leaf is read as text with a fixed schema, so a quoted "12" and a bare 12
-agree and a file lacking a field still reads (the field is NULL). Malformed
-lines are set aside instead of failing the read.
+agree and a file lacking a field still reads (the field is NULL), as does a field of
+another type than expected. Malformed lines are set aside instead of failing the read.
 """
 
 from __future__ import annotations
@@ -14,15 +14,17 @@ from pyspark.sql import types as T
 from tavola.schemas import DOCUMENT_SCHEMA, ENTRY_SCHEMA, FEED_PATHS, FIELDS
 
 FEED_GLOB = "*.json"
+#: Holds the text of a line that is malformed or has a field of another type.
+UNREAD = "_unread"
 
 
 def feed_reader_schema() -> T.StructType:
-    return DOCUMENT_SCHEMA
+    return T.StructType([*DOCUMENT_SCHEMA.fields, T.StructField(UNREAD, T.StringType())])
 
 
 def feed_reader_options() -> dict[str, str]:
-    """Malformed lines are dropped (never fail the read); blank lines give nothing anyway."""
-    return {"mode": "DROPMALFORMED"}
+    """No line fails the read: what doesn't fit is NULL, and the line's text is kept beside it."""
+    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREAD}
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str = FEED_GLOB) -> DataFrame:
@@ -41,23 +43,41 @@ def read_documents(spark: SparkSession, folder: str, pattern: str = FEED_GLOB) -
 
 
 def documents_from(raw: DataFrame) -> DataFrame:
-    """The documents of a raw feed read (batch or streaming), with their file."""
-    return raw.select(
+    """The documents of a raw feed read (batch or streaming), with their file.
+
+    A field of another type costs only that field; malformed lines go.
+    """
+    readable = F.col("restaurants").isNotNull() | F.col(UNREAD).isNull() | line_documents(F.col(UNREAD)).isNotNull()
+    return raw.where(readable).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         "restaurants",
     )
 
 
+def line_documents(body: Column) -> Column:
+    """The documents of a feed line; NULL unless the whole line is one JSON object or one array of objects.
+
+    The JSON parser stops after a line's first value. Inside brackets it has to
+    read on to the closing one, so text after the value counts as malformed.
+    """
+
+    def only(kind: T.DataType) -> Column:
+        values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(kind), {"mode": "PERMISSIVE"})
+        return F.get(F.filter(F.array(values), lambda found: F.size(found) == 1), F.lit(0))
+
+    is_list = F.ltrim(body).startswith("[")
+    return F.when(is_list, F.get(only(T.ArrayType(DOCUMENT_SCHEMA)), F.lit(0))).otherwise(only(DOCUMENT_SCHEMA))
+
+
 def parse_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     """Parse feed lines held as text (for example a line table) into document lists.
 
     Adds `documents` (array of documents; NULL for a line that is not a JSON
     object or array of objects) and `blank` (empty or white space only).
     """
-    docs = F.from_json(F.col(body), T.ArrayType(DOCUMENT_SCHEMA), {"mode": "PERMISSIVE"})
     blank = F.trim(F.col(body), F.lit(" \t\r\n\f\u000b")) == F.lit("")
-    return lines.withColumns({"blank": blank, "documents": F.when(~blank, docs)})
+    return lines.withColumns({"blank": blank, "documents": F.when(~blank, line_documents(F.col(body)))})
 
 
 def scan_summary(documents: DataFrame) -> DataFrame:

@@ -140,3 +140,31 @@ def test_rank_by_name_is_global(spark):
     got = {r["file_name"]: r["rank"] for r in rank_by_name(df).collect()}
     want = {n: i + 1 for i, n in enumerate(sorted(names, key=lambda s: s.encode("utf-8")))}
     assert got == want
+
+
+def test_a_mistyped_field_costs_only_itself(spark, scratch):
+    # Made-up lines: an object field holding text, a list holding text, and text after a document.
+    lines = [
+        '{"restaurants":[{"restaurant":{"id":"1","name":"A","location":"oops"}},{"restaurant":{"id":"2","price_range":4.20}}]}',
+        '[{"restaurants":[{"restaurant":{"id":"3","user_rating":[1]}}]},{"restaurants":[]}]',
+        '{"restaurants":"none"}',
+        '{"restaurants":[',
+        "5",
+    ]
+    _write(f"{scratch}/feed-mistyped", "feed_a.json", lines)
+    docs = feed.read_documents(spark, f"{scratch}/feed-mistyped")
+    scan = feed.scan_summary(docs)
+    found = [r["restaurant_ids"] for r in scan.collect()]
+    assert sorted(found, key=repr) == sorted([["1", "2"], ["3"], [], None], key=repr)
+    assert scan.count() == docs.count() == 4
+    flat = feed.flatten_fields(feed.explode_restaurants(docs, keep=["file_name"]))
+    rows = {r["restaurant_id"]: r for r in flat.collect()}
+    assert rows["1"]["restaurant_name"] == "A" and rows["1"]["city"] is None
+    assert rows["2"]["price_range"] == "4.20"
+
+
+def test_text_after_a_document_makes_a_line_bad(spark):
+    lines = ['{"restaurants":[]}', '{"restaurants":[]} more', '[{}] more', '{},{}', ' [{}, {}] ', "[]", "null", "[1]"]
+    table = spark.createDataFrame([("a.json", i, line) for i, line in enumerate(lines)], "file_name string, line_no int, body string")
+    good = {r["line_no"] for r in classify_lines(table).where("good").collect()}
+    assert good == {0, 4, 5}
