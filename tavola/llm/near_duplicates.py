@@ -99,12 +99,16 @@ def group_bits(total: int, both: np.ndarray, parts: int) -> list[tuple[int, ...]
 
 
 def expected_cost(total: int, both: np.ndarray, bits: tuple[int, ...], threshold: int) -> float:
-    """Probes sent plus candidates met for one partition, from how often each bit agrees between two rows."""
+    """Probes sent plus candidates met for one partition, from how often each bit agrees between two rows.
+
+    An empty table counts as one row, or thousands of probes would look as cheap as one.
+    """
     if threshold < 0:
         return 0.0
+    total = max(total, 1)
     distances = np.array([1.0])
     for b in bits:
-        p = both[b, b] / max(total, 1)
+        p = both[b, b] / total
         agree = p * p + (1 - p) * (1 - p)
         distances = np.convolve(distances, [agree, 1 - agree])
     probes = sum(comb(len(bits), k) for k in range(threshold + 1))
