@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tavola.functions import format_utc, type_text_columns
 from tavola.operators.joins import size_checked
 from tavola.plans.warehouse import store_summary
-from tavola.runlog import record_file_runs, record_run
+from tavola.runlog import logged_step, record_file_runs, record_run
 from tavola.schemas import BATCH_COLUMN, COUNTRY_TABLE, FIELDS, SIGHTING_COLUMNS, SNAPSHOT_TABLE, STAMP_FORMAT
 from tavola.sources import feed, staged, tables
 from tavola.sources.country_file import read_country_file
-from tavola.workspace import cut_lineage
+from tavola.workspace import cut_lineage, remove_stored, stored
 
 FEED_STEP = "module_1"
 LOAD_STEP = "module_2"
@@ -73,6 +73,14 @@ def _log_files(files: DataFrame, database: str, step: str, start: datetime, stat
     record_file_runs(files.select("file_name"), database, step, start, end, status)
 
 
+def _log_failure(spark: SparkSession, files: DataFrame | None, database: str, step: str, source: str, start: datetime) -> None:
+    """Log FAILED for every file, or once for the whole source if its files couldn't even be listed."""
+    if files is None:
+        record_run(spark, database, step, f"{step} {source}", start, max(_now(), start), "FAILED")
+    else:
+        _log_files(files, database, step, start, "FAILED")
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
@@ -87,15 +95,15 @@ def feed_to_tsv(
     Returns the manifest: source file_name and its file_date.
     """
     tables.create_tables(spark, database)
-    start = _now()
-    files = staged.list_files(spark, landing, feed.FEED_GLOB).select("file_name")
-    manifest = stamp_files(files, run_ts)
+    start, files = _now(), None
     try:
+        files = staged.list_files(spark, landing, feed.FEED_GLOB).select("file_name")
+        manifest = stamp_files(files, run_ts)
         entries = feed_entries(spark, landing).join(size_checked(manifest), "file_name")
         one_file_each = entries.select(*FIELDS, BATCH_COLUMN).repartition(BATCH_COLUMN)
         staged.write_tsv(one_file_each, destination, partition_by=[BATCH_COLUMN])
     except BaseException:
-        _log_files(files, database, FEED_STEP, start, "FAILED")
+        _log_failure(spark, files, database, FEED_STEP, landing, start)
         raise
     _log_files(files, database, FEED_STEP, start, "SUCCEEDED")
     return manifest
@@ -141,14 +149,14 @@ def warehouse_load(
     the partition of its file's stamp. One run-log row per staged file.
     """
     tables.create_tables(spark, database)
-    start = _now()
-    files = _staged_files(spark, staged_dirs, stage_one_dirs)
+    start, files = _now(), None
     try:
+        files = _staged_files(spark, staged_dirs, stage_one_dirs)
         load_countries(spark, country_file, database)
         rows = staged_records(spark, staged_dirs, stage_one_dirs)
         tables.append_snapshot(rows.select(*SIGHTING_COLUMNS), database)
     except BaseException:
-        _log_files(files, database, LOAD_STEP, start, "FAILED")
+        _log_failure(spark, files, database, LOAD_STEP, ",".join(staged_dirs), start)
         raise
     _log_files(files, database, LOAD_STEP, start, "SUCCEEDED")
 
@@ -183,14 +191,12 @@ def feed_to_summary(
     Each stage is logged; a failed stage is logged FAILED and stops the run.
     """
     tables.create_tables(spark, database)
-    start = _now()
-    try:
+    with logged_step(spark, database, FEED_STEP, "feed to typed rows"):
+        rows, folder = stored(feed_snapshot_rows(spark, landing, run_ts), "feed-rows")
+    with logged_step(spark, database, LOAD_STEP, "typed rows to snapshot"):
         load_countries(spark, country_file, database)
-        tables.append_snapshot(feed_snapshot_rows(spark, landing, run_ts), database)
-    except BaseException:
-        record_run(spark, database, LOAD_STEP, "feed to snapshot", start, max(_now(), start), "FAILED")
-        raise
-    record_run(spark, database, LOAD_STEP, "feed to snapshot", start, max(_now(), start), "SUCCEEDED")
+        tables.append_snapshot(rows, database)
+    remove_stored(spark, folder)
     snapshot = tables.scan(spark, database, SNAPSHOT_TABLE).select(*SIGHTING_COLUMNS)
     dim = tables.scan(spark, database, COUNTRY_TABLE)
     return store_summary(spark, snapshot, dim, database, file_date=file_date, country=country)
