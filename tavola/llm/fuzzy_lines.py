@@ -25,6 +25,8 @@ SIMILARITY = 0.8
 #: Their bits are summed in 8-bit counters, eight to a long, without a carry.
 SKETCH_WORDS = 127
 BYTE_ONES = 0x0101010101010101
+#: Unlike lines that may share a key, on average: comparing a few costs less than shuffling more keys.
+LINES_PER_KEY = 64
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -38,17 +40,11 @@ def _shifted(value: Column, bits: int) -> Column:
 
 
 def _sketch(words: Column) -> Column:
-    """The words a fingerprint is made of; a fair sample where there are too many.
+    """Hashes of the words a fingerprint is made of; those of smallest hash where there are too many.
 
-    Each counts once, or a mark repeated between words would outvote them all.
+    Each word counts once, or a mark repeated between words would outvote them all.
     """
-
-    def smallest(distinct: Column) -> Column:
-        hashed = F.transform(distinct, lambda w: F.struct(F.xxhash64(w).alias("hash"), w.alias("word")))
-        sample = F.transform(F.slice(F.array_sort(hashed), 1, SKETCH_WORDS), lambda x: x["word"])
-        return F.when(F.size(distinct) <= SKETCH_WORDS, distinct).otherwise(sample)
-
-    return let(F.array_distinct(words), smallest)
+    return F.slice(F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))), 1, SKETCH_WORDS)
 
 
 def line_fingerprints(lines: DataFrame) -> DataFrame:
@@ -63,7 +59,7 @@ def line_fingerprints(lines: DataFrame) -> DataFrame:
         F.split("plain", " ").alias("words"),
     )
     keys = ["id", "doc_id", "line_no", "hash", "check"]
-    words = keyed.select(*keys, F.explode(_sketch(F.col("words"))).alias("word")).select(*keys, F.xxhash64("word").alias("h"))
+    words = keyed.select(*keys, F.explode(_sketch(F.col("words"))).alias("h"))
     counters = [F.sum(_shifted(F.col("h"), j).bitwiseAND(F.lit(BYTE_ONES))).alias(f"c{j}") for j in range(8)]
     counted = words.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *counters)
     bits = [
@@ -81,10 +77,10 @@ def _block_keys(value: Column, lines: int) -> Column:
     """Keys of which two fingerprints within MAX_BITS share at least one.
 
     All but MAX_BITS of the blocks form a key. More blocks make longer keys, so
-    that keys stay rarer than lines whatever the size of the corpus.
+    that unlike lines share keys equally seldom whatever the size of the corpus.
     """
     blocks = MAX_BITS + 1
-    while (blocks - MAX_BITS) * 64 / blocks < log2(max(lines, 2)) + 2:
+    while (blocks - MAX_BITS) * 64 / blocks < log2(max(lines, 2) / LINES_PER_KEY):
         blocks += 1
     cuts = [i * 64 // blocks for i in range(blocks + 1)]
     masks = [((1 << b) - (1 << a)) for a, b in zip(cuts, cuts[1:])]
