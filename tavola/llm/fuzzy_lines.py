@@ -1,15 +1,17 @@
 """Removing lines that repeat, exactly or nearly, across and within documents.
 
 Lines are compared lower-cased and with single blanks. Each distinct line gets
-a SimHash of its words; lines whose fingerprints differ in few bits agree in
-all but so many of their blocks, meet there, and are linked if their edit
-similarity is high enough. Of each connected group the first place stays.
+a MinHash sketch of its overlapping pieces of a few bytes; two lines agree in
+one of its minima as often as they share pieces. Lines that agree in one of
+many pairs of minima meet there, and are linked if their edit similarity is high
+enough. Of each connected group the first place stays.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-from math import log2
+import random
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +20,18 @@ from tavola.llm.text import let
 from tavola.operators.components import connected_components
 from tavola.workspace import remove_stored, stored
 
-#: Fingerprint bits in which linked lines may differ, and the least edit similarity.
-MAX_BITS = 3
+#: The least edit similarity of linked lines.
 SIMILARITY = 0.8
-#: Distinct words that a fingerprint looks at: all of most lines, those of smallest hash of longer ones.
-#: Their bits are summed in 8-bit counters, eight to a long, without a carry.
-SKETCH_WORDS = 127
-BYTE_ONES = 0x0101010101010101
-#: Unlike lines that may share a key, on average: comparing a few costs less than shuffling more keys.
-LINES_PER_KEY = 64
+#: Bytes of a piece. Shorter ones survive more edits, but unlike lines share them too.
+PIECE = 8
+#: Each minimum is taken of the piece hashes after flipping the bits of one of these.
+FLIPS = [bits - (1 << 63) for bits in map(random.Random(7).getrandbits, [64] * 32)]
+#: A key is a pair of minima this far apart in the sketch; each distance gives one key for each minimum.
+APART = (1, 5)
+#: Minima that must agree before texts are compared: the two of a shared key and one more.
+AGREEING = 3
+#: Up to this length one edit may leave no piece whole; such lines also meet where they agree but for one letter.
+SHORT = 14
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -35,59 +40,59 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line_no", F.trim(F.lower("line")).alias("plain")).where(F.col("plain") != "")
 
 
-def _shifted(value: Column, bits: int) -> Column:
-    return F.call_function("shiftrightunsigned", value, F.lit(bits)) if bits else value
-
-
-def _sketch(words: Column) -> Column:
-    """Hashes of the words a fingerprint is made of; those of smallest hash where there are too many.
-
-    Each word counts once, or a mark repeated between words would outvote them all.
-    """
-    return F.slice(F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))), 1, SKETCH_WORDS)
+def _without_a_letter(plain: Column) -> Column:
+    """Hashes of a short line and of all that is left when one letter goes; two lines one edit apart share one."""
+    return F.transform(
+        F.sequence(F.lit(0), F.length(plain)),
+        lambda i: F.xxhash64(F.concat(F.substring(plain, F.lit(1), i - 1), F.substring(plain, i + 1, F.length(plain)))),
+    )
 
 
-def line_fingerprints(lines: DataFrame) -> DataFrame:
-    """`lines` (doc_id, line_no, plain) with two hashes of the line and its fingerprint, one row for each.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line of `lines` (doc_id, line_no, plain) once, by two hashes of it.
 
-    The bits are counted by a plain aggregation over the exploded words, most of
-    it before the shuffle: every line's words lie in one task.
+    Returns hash, check, first (its first place), n (how often it comes), keys
+    (where it may meet near copies), sketch (the low byte of every minimum,
+    eight to a long) and short. The minima are a plain aggregation of longs over
+    the exploded pieces, most of it before the shuffle.
     """
-    keyed = lines.select(
-        F.monotonically_increasing_id().alias("id"), "doc_id", "line_no",
-        F.xxhash64("plain").alias("hash"), F.xxhash64(F.lit(1), F.col("plain")).alias("check"),
-        F.split("plain", " ").alias("words"),
+    hashes = [F.xxhash64("plain").alias("hash"), F.xxhash64(F.lit(1), F.col("plain")).alias("check")]
+    places = lines.select(
+        *hashes, F.struct("doc_id", "line_no").alias("place"), F.when(F.length("plain") <= SHORT, F.col("plain")).alias("short")
+    ).groupBy("hash", "check").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.min("short").alias("short"))
+
+    padded = F.concat(F.lit(" "), F.col("plain"), F.lit(" ")).cast("binary")
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("bytes") - (PIECE - 1), F.lit(1)))
+    pieces = lines.select(*hashes, padded.alias("bytes")).select("*", F.explode(starts).alias("at")).select(
+        "hash", "check", F.xxhash64(F.substring("bytes", F.col("at"), F.lit(PIECE))).alias("h")
     )
-    keys = ["id", "doc_id", "line_no", "hash", "check"]
-    words = keyed.select(*keys, F.explode(_sketch(F.col("words"))).alias("h"))
-    counters = [F.sum(_shifted(F.col("h"), j).bitwiseAND(F.lit(BYTE_ONES))).alias(f"c{j}") for j in range(8)]
-    counted = words.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *counters)
-    bits = [
-        F.when(_shifted(F.col(f"c{b % 8}"), b // 8 * 8).bitwiseAND(F.lit(255)) * 2 > F.col("n"), F.lit((1 << b) - (b == 63) * (1 << 64)))
-        .otherwise(F.lit(0).cast("long"))
-        for b in range(64)
+    minima = [F.min(F.col("h").bitwiseXOR(F.lit(flip))).alias(f"m{i}") for i, flip in enumerate(FLIPS)]
+    found = pieces.groupBy("hash", "check").agg(*minima).join(places, ["hash", "check"])
+
+    size = len(FLIPS)
+    keys = F.array(*[F.xxhash64(F.lit(d), F.lit(i), f"m{i}", f"m{(i + d) % size}") for d in APART for i in range(size)])
+    low = [
+        reduce(Column.bitwiseOR, [F.shiftleft(F.col(f"m{i + k}").bitwiseAND(F.lit(255)), 8 * k) for k in range(8)])
+        for i in range(0, size, 8)
     ]
-    value = bits[0]
-    for b in bits[1:]:
-        value = value.bitwiseOR(b)
-    return counted.select("doc_id", "line_no", "hash", "check", value.alias("value"))
+    letters = F.when(F.col("short").isNotNull(), _without_a_letter(F.col("short"))).otherwise(F.array().cast("array<bigint>"))
+    return found.select(
+        "hash", "check", "first", "n", F.array_distinct(F.concat(keys, letters)).alias("keys"),
+        F.struct(*[x.alias(f"s{i}") for i, x in enumerate(low)]).alias("sketch"), F.col("short").isNotNull().alias("short"),
+    )
 
 
-def _block_keys(value: Column, lines: int) -> Column:
-    """Keys of which two fingerprints within MAX_BITS share at least one.
+def _close(a: str, b: str) -> Column:
+    """Enough minima agree, or both lines are short."""
 
-    All but MAX_BITS of the blocks form a key. More blocks make longer keys, so
-    that unlike lines share keys equally seldom whatever the size of the corpus.
-    """
-    blocks = MAX_BITS + 1
-    while (blocks - MAX_BITS) * 64 / blocks < log2(max(lines, 2) / LINES_PER_KEY):
-        blocks += 1
-    cuts = [i * 64 // blocks for i in range(blocks + 1)]
-    masks = [((1 << b) - (1 << a)) for a, b in zip(cuts, cuts[1:])]
-    chosen = [sum(masks[i] for i in kept) for kept in combinations(range(blocks), blocks - MAX_BITS)]
-    return F.array(
-        *[F.xxhash64(F.lit(i), value.bitwiseAND(F.lit(m - (m >> 63) * (1 << 64)))) for i, m in enumerate(chosen)]
-    )
+    def unequal(i: int) -> Column:
+        x = F.col(f"{a}.sketch.s{i}").bitwiseXOR(F.col(f"{b}.sketch.s{i}"))
+        for bits in (4, 2, 1):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, bits))
+        return F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
+
+    agreeing = len(FLIPS) - reduce(add, [unequal(i) for i in range(len(FLIPS) // 8)])
+    return (agreeing >= AGREEING) | (F.col(f"{a}.short") & F.col(f"{b}.short"))
 
 
 def _similar(a: Column, b: Column) -> Column:
@@ -126,30 +131,29 @@ def _links(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     of variants of one line costs a link for each, not for each pair.
     """
 
-    def close(a: Column, b: Column) -> Column:
-        return F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS
+    def line(name: str) -> DataFrame:
+        return distinct.select(F.col("hash").alias(name), F.struct("sketch", "short").alias(f"{name}_line"))
 
-    lines = distinct.count()
-    keyed = distinct.select("hash", "value", F.explode(_block_keys(F.col("value"), lines)).alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min(F.struct("hash", "value")).alias("leader"), F.count(F.lit(1)).alias("n"))
-    stars = keyed.join(leaders.where(F.col("n") > 1), "key").where(
-        (F.col("hash") != F.col("leader.hash")) & close(F.col("value"), F.col("leader.value"))
-    )
-    first = _similar_pairs(documents, stars.select(F.col("hash").alias("src"), F.col("leader.hash").alias("dst")))
+    def near(pairs: DataFrame) -> DataFrame:
+        return pairs.where(_close("src_line", "dst_line")).select("src", "dst")
+
+    keyed = distinct.select("hash", F.explode("keys").alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min("hash").alias("leader"), F.max("hash").alias("last"))
+    met, folder = stored(keyed.join(leaders.where("leader < last").drop("last"), "key"), "line-keys")
+    stars = met.where("hash != leader").select(F.col("hash").alias("src"), F.col("leader").alias("dst")).distinct()
+    first = _similar_pairs(documents, near(stars.join(line("src"), "src").join(line("dst"), "dst")))
 
     groups = connected_components(first).withColumnRenamed("node", "hash")
-    members = distinct.join(groups, "hash", "left").select(
-        "hash", "value", F.coalesce("component", "hash").alias("component"),
-        F.explode(_block_keys(F.col("value"), lines)).alias("key"),
-    )
-    a, b = members.alias("a"), members.alias("b")
-    apart = (
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.component") < F.col("b.component"))
-        & close(F.col("a.value"), F.col("b.value"))
+    members = met.join(groups, "hash", "left").select("key", "hash", F.coalesce("component", "hash").alias("component"))
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members, kept = stored(members.join(mixed.select("key"), "key").join(line("hash"), "hash"), "line-keys")
+    a, b = (
+        members.select("key", F.col("hash").alias(x), F.col("hash_line").alias(f"{x}_line"), F.col("component").alias(f"{x}_group"))
+        for x in ("src", "dst")
     )
-    rest = a.join(b, apart).select(F.col("a.hash").alias("src"), F.col("b.hash").alias("dst"))
-    return first.union(_similar_pairs(documents, rest))
+    links = first.union(_similar_pairs(documents, near(a.join(b, "key").where("src_group < dst_group"))))
+    remove_stored(documents.sparkSession, folder, kept)
+    return links
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -159,12 +163,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     the same places, so what stays in one stays in all; rows with a NULL doc_id
     come first.
     """
-    lines, folder = stored(line_fingerprints(_lines(documents)), "lines")
     place = F.struct("doc_id", "line_no")
-    distinct, kept = stored(
-        lines.groupBy("hash", "check").agg(F.min(place).alias("first"), F.min("value").alias("value"), F.count(F.lit(1)).alias("n")),
-        "distinct-lines",
-    )
+    lines = _lines(documents)
+    distinct, folder = stored(distinct_lines(lines), "distinct-lines")
     groups = connected_components(_links(documents, distinct)).withColumnRenamed("node", "hash")
     grouped = distinct.join(groups, "hash", "left")
     firsts = grouped.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("first").alias("group_first"))
@@ -173,11 +174,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .select("hash", "check", F.coalesce("group_first", "first").alias("stays"), "n", "component")
         .where((F.col("n") > 1) | F.col("component").isNotNull())
     )
+    hashed = lines.select("doc_id", "line_no", F.xxhash64("plain").alias("hash"), F.xxhash64(F.lit(1), F.col("plain")).alias("check"))
     found, _ = stored(
-        lines.join(repeated, ["hash", "check"]).where(~place.eqNullSafe(F.col("stays"))).select("doc_id", "line_no").distinct(),
+        hashed.join(repeated, ["hash", "check"]).where(~place.eqNullSafe(F.col("stays"))).select("doc_id", "line_no").distinct(),
         "repeated-lines",
     )
-    remove_stored(documents.sparkSession, folder, kept)
+    remove_stored(documents.sparkSession, folder)
     return found
 
 

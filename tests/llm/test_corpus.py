@@ -124,7 +124,28 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in without_repeated_lines(table(spark, texts)).collect()}
     assert got[0] == (texts[0], 0) and got[1] == (None, 0) and got[2] == ("", 0)
     assert got[3] == ("new one", 1) and got[5] == ("", 1)
-    assert got[4][0] in ("last", texts[4])  # one letter more: linked where the fingerprints are close enough
+    assert got[4] == ("last", 1)  # one letter more
+
+
+def test_near_copies_of_lines_are_found_at_any_length(spark):
+    def edited(line, share):
+        """The line with up to `share` of its letters in words replaced as a whole, one letter at least."""
+        words, left = line.split(), int(len(line) * share)
+        for i in RNG.sample(range(len(words)), len(words)):
+            if len(words[i]) <= left:
+                left -= len(words[i])
+                words[i] = "".join(RNG.choices("vwxyz", k=len(words[i])))
+        changed = " ".join(words)
+        return changed if changed != line else line[:-1] + "z"
+
+    for share, least in ((0.0, 0.99), (0.2, 0.95)):
+        lines = [prose(n) for n in (2, 5, 8, 15, 30, 60, 120) for _ in range(40)]
+        lines = [t for t in dict.fromkeys(lines) if len(t) >= 5]
+        copies = [edited(t, share) for t in lines]
+        removed = {r["doc_id"]: r["removed_lines"] for r in without_repeated_lines(table(spark, lines + copies)).collect()}
+        # Every copy is within the edit similarity by construction; unlike lines are far below it.
+        assert sum(removed[len(lines) + i] for i in range(len(lines))) >= least * len(lines)
+        assert sum(removed[i] for i in range(len(lines))) <= 0.01 * len(lines)
 
 
 def test_text_statistics_and_learned_rules(spark):
