@@ -35,9 +35,14 @@ SHORT = 14
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """doc_id, line_no and plain text of every line that isn't blank."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", F.trim(F.lower("line")).alias("plain")).where(F.col("plain") != "")
+    """_row, doc_id, line_no and plain text of every line that isn't blank."""
+    lines = documents.select("_row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.select("_row", "doc_id", "line_no", F.trim(F.lower("line")).alias("plain")).where(F.col("plain") != "")
+
+
+def _place() -> Column:
+    """Where a line stands; rows that share a doc_id, or have none, stay apart by their number."""
+    return F.struct("doc_id", "_row", "line_no")
 
 
 def _without_a_letter(plain: Column) -> Column:
@@ -49,7 +54,7 @@ def _without_a_letter(plain: Column) -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line of `lines` (doc_id, line_no, plain) once, by two hashes of it.
+    """Each distinct line of `lines` (_row, doc_id, line_no, plain) once, by two hashes of it.
 
     Returns hash, check, first (its first place), n (how often it comes), keys
     (where it may meet near copies), sketch (the low byte of every minimum,
@@ -58,7 +63,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """
     hashes = [F.xxhash64("plain").alias("hash"), F.xxhash64(F.lit(1), F.col("plain")).alias("check")]
     places = lines.select(
-        *hashes, F.struct("doc_id", "line_no").alias("place"), F.when(F.length("plain") <= SHORT, F.col("plain")).alias("short")
+        *hashes, _place().alias("place"), F.when(F.length("plain") <= SHORT, F.col("plain")).alias("short")
     ).groupBy("hash", "check").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.min("short").alias("short"))
 
     padded = F.concat(F.lit(" "), F.col("plain"), F.lit(" ")).cast("binary")
@@ -157,13 +162,12 @@ def _links(documents: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """doc_id and line_no (from 0) of every line that repeats an earlier one, exactly or nearly.
+    """_row and line_no (from 0) of every line that repeats an earlier one, exactly or nearly.
 
-    Earlier means a smaller doc_id, then a smaller line_no. Copies of a row have
-    the same places, so what stays in one stays in all; rows with a NULL doc_id
-    come first.
+    `documents` has a fixed number for each row (`_row`). Earlier means a smaller
+    doc_id, then a smaller row number, then a smaller line_no; rows with a NULL
+    doc_id come first.
     """
-    place = F.struct("doc_id", "line_no")
     lines = _lines(documents)
     distinct, folder = stored(distinct_lines(lines), "distinct-lines")
     groups = connected_components(_links(documents, distinct)).withColumnRenamed("node", "hash")
@@ -174,9 +178,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .select("hash", "check", F.coalesce("group_first", "first").alias("stays"), "n", "component")
         .where((F.col("n") > 1) | F.col("component").isNotNull())
     )
-    hashed = lines.select("doc_id", "line_no", F.xxhash64("plain").alias("hash"), F.xxhash64(F.lit(1), F.col("plain")).alias("check"))
+    hashed = lines.select("_row", "doc_id", "line_no", F.xxhash64("plain").alias("hash"), F.xxhash64(F.lit(1), F.col("plain")).alias("check"))
     found, _ = stored(
-        hashed.join(repeated, ["hash", "check"]).where(~place.eqNullSafe(F.col("stays"))).select("doc_id", "line_no").distinct(),
+        hashed.join(repeated, ["hash", "check"]).where(~_place().eqNullSafe(F.col("stays"))).select("_row", "line_no"),
         "repeated-lines",
     )
     remove_stored(documents.sparkSession, folder)
@@ -188,14 +192,15 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Other lines, blank ones included, stay as they are. A NULL text stays NULL.
     """
-    gone = repeated_lines(documents).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("line_no").alias("_gone"))
+    numbered, _ = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    gone = repeated_lines(numbered).groupBy("_row").agg(F.collect_list("line_no").alias("_gone"))
 
     def rest(lines: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
         return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rest))
-    joined = documents.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    joined = numbered.join(gone, "_row", "left")
     return joined.select(
         *[text.alias(c) if c == "text" else F.col(c) for c in documents.columns],
         F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"),

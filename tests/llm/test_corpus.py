@@ -127,6 +127,15 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     assert got[4] == ("last", 1)  # one letter more
 
 
+def test_rows_without_or_with_the_same_id_lose_only_their_own_lines(spark):
+    for doc_id in (None, 7):
+        repeated, *own = [prose(20) for _ in range(5)]
+        texts = [f"{own[0]}\n{repeated}", f"{own[1]}\n{repeated}", f"{own[2]}\n{own[3]}"]
+        docs = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string")
+        left = sorted(r["text"] for r in without_repeated_lines(docs).collect())
+        assert left in (sorted([texts[0], own[1], texts[2]]), sorted([own[0], texts[1], texts[2]]))
+
+
 def test_near_copies_of_lines_are_found_at_any_length(spark):
     def edited(line, share):
         """The line with up to `share` of its letters in words replaced as a whole, one letter at least."""
