@@ -14,9 +14,12 @@ from collections.abc import Iterator
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StringType, StructType
 
+from tavola.workspace import stored
+
 #: One edit is forgiven for every so many characters of an item.
 CHARS_PER_ERROR = 14
 #: Characters of benchmark text sent to the tasks at a time; a larger benchmark takes several passes.
@@ -167,6 +170,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; a NULL doc_id never matches and stays."""
-    leaked = benchmark_matches(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaked, "doc_id", "left_anti").select(*documents.columns)
+    """The documents that hold no benchmark item, each row judged by its own text whatever its doc_id."""
+    numbered, _ = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    searched = numbered.select(F.col("_row").alias("doc_id"), "text")
+    leaked = benchmark_matches(searched, benchmark).select(F.col("doc_id").alias("_row")).distinct()
+    return numbered.join(leaked, "_row", "left_anti").select(*documents.columns)

@@ -105,6 +105,13 @@ def test_edited_benchmark_items_are_found(spark):
     assert without_benchmark(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_documents_without_an_id_are_searched_too(spark):
+    item, clean = prose(40), prose(40)
+    docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, clean)], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert [r["text"] for r in without_benchmark(docs, bench).collect()] == [clean, clean]
+
+
 def test_bit_parallel_distance_equals_dynamic_programming():
     for _ in range(200):
         p, t = ("".join(RNG.choices("ab ", k=k)) for k in (RNG.randint(1, 25), RNG.randint(0, 50)))
