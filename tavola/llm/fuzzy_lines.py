@@ -20,6 +20,8 @@ from tavola.llm.text import let
 from tavola.operators.components import connected_components
 from tavola.workspace import remove_stored, stored
 
+#: A run of white space of any kind, which counts as one blank.
+BLANKS = r"[\s\x85\p{Z}]+"
 #: The least edit similarity of linked lines.
 SIMILARITY = 0.8
 #: Bytes of a piece. Shorter ones survive more edits, but unlike lines share them too.
@@ -37,7 +39,7 @@ SHORT = 14
 def _lines(documents: DataFrame) -> DataFrame:
     """_row, doc_id, line_no and plain text of every line that isn't blank."""
     lines = documents.select("_row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("_row", "doc_id", "line_no", F.trim(F.lower("line")).alias("plain")).where(F.col("plain") != "")
+    return lines.select("_row", "doc_id", "line_no", F.trim(F.regexp_replace(F.lower("line"), BLANKS, " ")).alias("plain")).where(F.col("plain") != "")
 
 
 def _place() -> Column:

@@ -143,6 +143,12 @@ def test_rows_without_or_with_the_same_id_lose_only_their_own_lines(spark):
         assert left in (sorted([texts[0], own[1], texts[2]]), sorted([own[0], texts[1], texts[2]]))
 
 
+def test_lines_that_differ_in_white_space_are_equal(spark):
+    texts = ["a bc", "a  bc", "\ta\tbc\r", "a\u00a0 bc ", "abc"]
+    rows = without_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["removed_lines"] for r in rows] == [0, 1, 1, 1, 0]
+
+
 def test_near_copies_of_lines_are_found_at_any_length(spark):
     def edited(line, share):
         """The line with up to `share` of its letters in words replaced as a whole, one letter at least."""
