@@ -1,10 +1,11 @@
-"""Licence notices found through a positional index of their rare words.
+"""Licence notices found through a positional index of their words.
 
-Each licence has a short notice as its template. A document's rarest licence
-words are looked up in the templates; every hit votes for the place where the
-notice would start (word position in the document minus position in the
+Each licence has a short notice as its template. All licence words of a
+document are looked up in the templates; every hit votes for the place where
+the notice would start (word position in the document minus position in the
 template), and a licence counts only where votes agree on a place and a key
-phrase stands word for word.
+phrase stands word for word. Each notice is judged by itself, whatever others
+the document holds.
 """
 
 from __future__ import annotations
@@ -66,9 +67,9 @@ LICENCES = [
 TELLING = sorted(
     "license licence licensed apache mit cc gnu mozilla commons redistribution sharealike noncommercial hereby".split()
 )
-#: A document's rarest licence words that are looked up, and the votes that must agree on a place.
-RAREST = 8
+#: Votes that must agree on a place, and those at which a notice counts in full.
 VOTES = 2
+FULL_VOTES = 8
 
 
 def _template_words() -> list[str]:
@@ -112,7 +113,7 @@ def _phrase_starts(places: Column, phrase: str) -> Column:
 
 
 def _aligned_notices(found: DataFrame) -> DataFrame:
-    """Per row: the licences whose notice lines up with the row's rarest words, with the share of it that does."""
+    """Per row: the licences whose notice lines up with the row's words, with the share of it that does."""
     spark = found.sparkSession
     postings = F.broadcast(
         spark.createDataFrame(
@@ -121,19 +122,11 @@ def _aligned_notices(found: DataFrame) -> DataFrame:
         )
     )
     words = found.where(F.size("places") > 0).select("row", F.explode("places").alias("x")).select("row", "x.*")
-    # Rarity over all documents; one row for each word of the templates.
-    seen = words.groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
-    rarity = F.broadcast(seen.join(postings.select("word").distinct(), "word", "left_semi"))
-    ranked = (
-        words.select("row", "word").distinct().join(rarity, "word")
-        .groupBy("row").agg(F.slice(F.array_sort(F.collect_list(F.struct("seen", "word"))), 1, RAREST).alias("rare"))
-    )
-    looked_up = ranked.select("row", F.explode("rare.word").alias("word"))
-    votes = words.join(looked_up, ["row", "word"]).join(postings, "word").groupBy(
+    votes = words.join(postings, "word").groupBy(
         "row", "label", "notice_words", (F.col("at") - F.col("position")).alias("start")
     ).agg(F.count(F.lit(1)).alias("votes"))
     return votes.where(F.col("votes") >= VOTES).groupBy("row", "label").agg(
-        F.max(F.col("votes") / F.least("notice_words", F.lit(RAREST))).alias("share")
+        F.max(F.col("votes") / F.least("notice_words", F.lit(FULL_VOTES))).alias("share")
     ).groupBy("row").agg(F.collect_list(F.struct("label", F.least("share", F.lit(1.0)).alias("share"))).alias("aligned"))
 
 
@@ -143,8 +136,8 @@ def licence_scan(documents: DataFrame) -> DataFrame:
     Returns doc_id, n_words, n_base (places of outright phrases), first_word and
     last_word (the smallest and largest of them, NULL if none), base_labels,
     labels (those and the notices found by alignment; distinct, sorted, joined by
-    commas) and score: 1 for an outright phrase, else the best share of looked-up
-    words that lines up, else 0. NULL and empty texts have no words.
+    commas) and score: 1 for an outright phrase, else the best share of a notice
+    that lines up, else 0. NULL and empty texts have no words.
     """
     found = _licence_words(documents).withColumn("row", F.monotonically_increasing_id())
     found, _ = stored(found, "licence-words")

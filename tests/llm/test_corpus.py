@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tavola.llm.decontamination import Pattern, benchmark_matches, without_benchmark
 from tavola.llm.fuzzy_lines import without_repeated_lines
-from tavola.llm.licences import licence_scan
+from tavola.llm.licences import LICENCES, licence_scan
 from tavola.llm.main_text import fit_tagger, labelled_pages
 from tavola.llm.near_duplicates import linked_values, near_duplicates, one_per_group
 from tavola.llm.packing import Limits, pack
@@ -196,6 +196,13 @@ def test_licence_phrases_and_notices(spark):
     assert all(r["labels"] == "" and 0 <= r["score"] <= 1 for r in rows[: len(ODD) - 1])
 
 
+def test_each_notice_of_a_document_is_found(spark):
+    mit = next(x.notice for x in LICENCES if x.label == "mit")
+    gpl = "licensed under the gnu general public license version 3"
+    rows = licence_scan(table(spark, [f"{mit}. {gpl}", *[gpl] * 30])).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == ["gpl,mit", *["gpl"] * 30]
+
+
 def test_secret_formats_and_random_strings(spark):
     key = "".join(RNG.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789", k=40))
     made = ["token = " + "".join(RNG.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789", k=40)) for _ in range(150)]
