@@ -161,7 +161,7 @@ def test_near_copies_of_lines_are_found_at_any_length(spark):
         return changed if changed != line else line[:-1] + "z"
 
     for share, least in ((0.0, 0.99), (0.2, 0.95)):
-        lines = [prose(n) for n in (2, 5, 8, 15, 30, 60, 120) for _ in range(40)]
+        lines = [prose(n) for n in (2, 5, 8, 15, 30, 60, 120, 300) for _ in range(40)]
         lines = [t for t in dict.fromkeys(lines) if len(t) >= 5]
         copies = [edited(t, share) for t in lines]
         removed = {r["doc_id"]: r["removed_lines"] for r in without_repeated_lines(table(spark, lines + copies)).collect()}
