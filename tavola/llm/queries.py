@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm.decontamination import benchmark_matches
+from tavola.llm.exact_duplicates import exact_duplicates
+from tavola.llm.filter_audit import filter_audit
 from tavola.llm.fuzzy_lines import without_repeated_lines
 from tavola.llm.licences import licence_scan
 from tavola.llm.main_text import main_text, train_on
@@ -102,3 +104,13 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document with the lines taken out that repeat an earlier line, exactly or nearly."""
     cleaned = without_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "removed_lines", "text")
+
+
+def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have the same text, and which one of them stays."""
+    return exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order."""
+    return filter_audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
