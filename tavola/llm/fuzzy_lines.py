@@ -1,21 +1,24 @@
 """Removing lines that repeat, exactly or nearly, across and within documents.
 
-Lines are compared lower-cased and with single blanks. Each distinct line gets
-a MinHash sketch of its overlapping pieces of a few bytes; two lines agree in
-one of its minima as often as they share pieces. Lines that agree in one of
-many pairs of minima meet there, and are linked if their edit similarity is high
-enough. Of each connected group the first place stays.
+Lines are compared lower-cased and with single blanks. Each distinct line gets a
+SimHash fingerprint in blocks: its distinct words are dealt into blocks by their hash,
+and a block is the SimHash of its own words. A changed word thus touches two blocks at
+most and leaves the others as they are, however long the line, where a SimHash of all words
+would move a few bits anywhere. By the pigeonhole principle, lines with few changes
+share untouched blocks: lines that agree in a pair of blocks meet there, and are
+linked if their edit similarity is high enough. Of each connected group the first
+place stays.
 """
 
 from __future__ import annotations
 
-import random
 from functools import reduce
-from operator import add
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tavola.llm.groups import with_group
 from tavola.llm.text import let
 from tavola.operators.components import connected_components
 from tavola.workspace import remove_stored, stored
@@ -24,82 +27,109 @@ from tavola.workspace import remove_stored, stored
 BLANKS = r"[\s\x85\p{Z}]+"
 #: The least edit similarity of linked lines.
 SIMILARITY = 0.8
-#: Bytes of a piece. Shorter ones survive more edits, but unlike lines share them too.
-PIECE = 8
-#: Each minimum is taken of the piece hashes after flipping the bits of one of these.
-FLIPS = [bits - (1 << 63) for bits in map(random.Random(7).getrandbits, [64] * 32)]
-#: A key is a pair of minima this far apart in the sketch; each distance gives one key for each minimum.
-APART = (1, 5)
-#: Minima that must agree before texts are compared: the two of a shared key and one more.
-AGREEING = 3
-#: Up to this length one edit may leave no piece whole; such lines also meet where they agree but for one letter.
-SHORT = 14
+#: The fewest blocks of a line. Longer lines have twice, four times ... as many, for about this many words each.
+BLOCKS = 10
+WORDS_PER_BLOCK = 1.5
+#: A line this close to having more or fewer blocks, as a share of its words, gets both fingerprints.
+MARGIN = 0.1
+#: Pairs of blocks need this many letters, or this share of the line's, so that lines don't meet over "of the".
+LETTERS, LETTERS_SHARE = 12, 0.12
+#: Pairs kept of each line, those of smallest hash: near copies share so many pairs that they agree in some of these.
+KEYS = 28
+#: Lines of up to this many words also meet where they agree but for one word.
+SHORT = 4
+#: The lowest bit of all bytes of a long but the highest: sums of up to 127 words keep within their byte.
+LOW_BITS = 0x0001010101010101
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """_row, doc_id, line_no and plain text of every line that isn't blank."""
-    lines = documents.select("_row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("_row", "doc_id", "line_no", F.trim(F.regexp_replace(F.lower("line"), BLANKS, " ")).alias("plain")).where(F.col("plain") != "")
+    """row, doc_id, line_no and plain text of every line that isn't blank."""
+    lines = documents.select("row", F.col("document.doc_id"), F.posexplode(F.split("document.text", "\n")).alias("line_no", "line"))
+    return lines.select("row", "doc_id", "line_no", F.trim(F.regexp_replace(F.lower("line"), BLANKS, " ")).alias("plain")).where("plain != ''")
+
+
+def _hashes() -> list[Column]:
+    """Two hashes of a line, which stand for its text."""
+    return [F.xxhash64("plain").alias("hash"), F.xxhash64(F.lit(1), F.col("plain")).alias("check")]
 
 
 def _place() -> Column:
     """Where a line stands; rows that share a doc_id, or have none, stay apart by their number."""
-    return F.struct("doc_id", "_row", "line_no")
+    return F.struct("doc_id", "row", "line_no")
 
 
-def _without_a_letter(plain: Column) -> Column:
-    """Hashes of a short line and of all that is left when one letter goes; two lines one edit apart share one."""
-    return F.transform(
-        F.sequence(F.lit(0), F.length(plain)),
-        lambda i: F.xxhash64(F.concat(F.substring(plain, F.lit(1), i - 1), F.substring(plain, i + 1, F.length(plain)))),
-    )
+def _block_counts(n_words: Column) -> Column:
+    """Into how many blocks a line's words are dealt: one number, or two near a limit."""
 
+    def count(n: Column) -> Column:
+        doublings = F.ceil(F.log2(n / (BLOCKS * WORDS_PER_BLOCK * 2**0.5)))
+        return F.lit(BLOCKS) * F.pow(F.lit(2), F.greatest(doublings, F.lit(0)))
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line of `lines` (_row, doc_id, line_no, plain) once, by two hashes of it.
+    return F.array_distinct(F.array(*[count(n_words * share).cast("int") for share in (1 - MARGIN, 1 + MARGIN)]))
 
-    Returns hash, check, first (its first place), n (how often it comes), keys
-    (where it may meet near copies), sketch (the low byte of every minimum,
-    eight to a long) and short. The minima are a plain aggregation of longs over
-    the exploded pieces, most of it before the shuffle.
-    """
-    hashes = [F.xxhash64("plain").alias("hash"), F.xxhash64(F.lit(1), F.col("plain")).alias("check")]
-    places = lines.select(
-        *hashes, _place().alias("place"), F.when(F.length("plain") <= SHORT, F.col("plain")).alias("short")
-    ).groupBy("hash", "check").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.min("short").alias("short"))
-
-    padded = F.concat(F.lit(" "), F.col("plain"), F.lit(" ")).cast("binary")
-    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("bytes") - (PIECE - 1), F.lit(1)))
-    pieces = lines.select(*hashes, padded.alias("bytes")).select("*", F.explode(starts).alias("at")).select(
-        "hash", "check", F.xxhash64(F.substring("bytes", F.col("at"), F.lit(PIECE))).alias("h")
-    )
-    minima = [F.min(F.col("h").bitwiseXOR(F.lit(flip))).alias(f"m{i}") for i, flip in enumerate(FLIPS)]
-    found = pieces.groupBy("hash", "check").agg(*minima).join(places, ["hash", "check"])
-
-    size = len(FLIPS)
-    keys = F.array(*[F.xxhash64(F.lit(d), F.lit(i), f"m{i}", f"m{(i + d) % size}") for d in APART for i in range(size)])
-    low = [
-        reduce(Column.bitwiseOR, [F.shiftleft(F.col(f"m{i + k}").bitwiseAND(F.lit(255)), 8 * k) for k in range(8)])
-        for i in range(0, size, 8)
-    ]
-    letters = F.when(F.col("short").isNotNull(), _without_a_letter(F.col("short"))).otherwise(F.array().cast("array<bigint>"))
-    return found.select(
-        "hash", "check", "first", "n", F.array_distinct(F.concat(keys, letters)).alias("keys"),
-        F.struct(*[x.alias(f"s{i}") for i, x in enumerate(low)]).alias("sketch"), F.col("short").isNotNull().alias("short"),
+
+def _majority(sums: list[str], n: str) -> Column:
+    """The bits set in more than half of `n` hashes, from sums of their bits held seven to a long."""
+    least = (F.lit(127) - F.shiftright(n, 1)) * F.lit(LOW_BITS)
+    bits = [F.shiftrightunsigned((F.col(s) + least).bitwiseAND(F.lit(LOW_BITS * 128)), 7 - i) for i, s in enumerate(sums)]
+    return reduce(Column.bitwiseOR, bits)
+
+
+def _keys(blocks: Column, letters: Column) -> Column:
+    """Where a line may meet near copies: pairs of the fewest blocks, pairs of near neighbours among more."""
+
+    def pairs_of_few(few: Column) -> Column:
+        pairs = combinations(range(BLOCKS), 2)
+        return F.array(*[
+            F.struct(F.lit(BLOCKS * a + b).alias("at"), F.filter(few, lambda x: x["block"].isin(a, b)).alias("both")) for a, b in pairs
+        ])
+
+    def pairs_of_many(many: Column) -> Column:
+        following = [
+            F.transform(many, lambda x, i: F.struct(F.lit(-d).alias("at"), F.array(x, F.get(many, (i + d) % F.size(many))).alias("both")))
+            for d in (1, 2)
+        ]
+        return F.concat(*following)
+
+    pairs = F.concat(
+        let(F.filter(blocks, lambda x: x["of"] == BLOCKS), pairs_of_few), let(F.filter(blocks, lambda x: x["of"] > BLOCKS), pairs_of_many)
     )
+    least = F.least(F.lit(LETTERS), F.ceil(letters * LETTERS_SHARE))
+    size = lambda both: F.coalesce(F.get(both, F.lit(0))["letters"], F.lit(0)) + F.coalesce(F.get(both, F.lit(1))["letters"], F.lit(0))
+    telling = F.filter(pairs, lambda pair: size(pair["both"]) >= least)
+    return F.slice(F.array_sort(F.array_distinct(F.transform(telling, lambda pair: F.xxhash64(pair)))), 1, KEYS)
 
 
-def _close(a: str, b: str) -> Column:
-    """Enough minima agree, or both lines are short."""
+def _without_a_word(words: Column) -> Column:
+    """Hashes of what is left of a short line when one word goes."""
+    rest = F.transform(words, lambda gone: F.xxhash64(F.array_sort(F.filter(words, lambda w: w != gone))))
+    return F.when(F.size(words).between(2, SHORT), rest).otherwise(F.array().cast("array<bigint>"))
 
-    def unequal(i: int) -> Column:
-        x = F.col(f"{a}.sketch.s{i}").bitwiseXOR(F.col(f"{b}.sketch.s{i}"))
-        for bits in (4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, bits))
-        return F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
 
-    agreeing = len(FLIPS) - reduce(add, [unequal(i) for i in range(len(FLIPS) // 8)])
-    return (agreeing >= AGREEING) | (F.col(f"{a}.short") & F.col(f"{b}.short"))
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line of `lines` (row, doc_id, line_no, plain) once, by two hashes of it.
+
+    Returns hash, check, first (its first place), n (how often it comes) and keys.
+    Texts are shuffled once, each distinct one from a task once; the words are
+    counted where they arrive.
+    """
+    texts = lines.select(*_hashes(), _place().alias("place"), "plain").groupBy("hash", "check").agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.min("plain").alias("plain")
+    )
+    line = ["hash", "check", "first", "n", "letters", "short"]
+    words = texts.select("*", F.array_distinct(F.split("plain", " ")).alias("words")).select(
+        "hash", "check", "first", "n", F.length("plain").alias("letters"), _without_a_word(F.col("words")).alias("short"), "words"
+    )
+    dealt = words.select(*line, "words", F.explode(_block_counts(F.size("words"))).alias("of")).select(*line, "of", F.explode("words").alias("word"))
+    dealt = dealt.select(*line, "of", F.length("word").alias("size"), F.xxhash64("word").alias("h"))
+    sums = [f"s{i}" for i in range(4)]
+    counted = dealt.groupBy(*line, "of", F.pmod("h", "of").cast("int").alias("block")).agg(
+        F.count(F.lit(1)).alias("words"), F.sum("size").alias("size"),
+        *[F.sum(F.shiftright("h", 4 + i).bitwiseAND(F.lit(LOW_BITS))).alias(s) for i, s in enumerate(sums)],
+    )
+    block = F.struct("of", "block", F.col("size").alias("letters"), _majority(sums, "words").alias("bits"))
+    blocks = counted.groupBy(*line).agg(F.array_sort(F.collect_list(block)).alias("blocks"))
+    return blocks.select("hash", "check", "first", "n", F.concat(_keys(F.col("blocks"), F.col("letters")), "short").alias("keys"))
 
 
 def _similar(a: Column, b: Column) -> Column:
@@ -116,63 +146,45 @@ def _similar(a: Column, b: Column) -> Column:
     return (F.abs(F.length(a) - F.length(b)) <= F.floor(longer * (1 - SIMILARITY) + 1e-9)) & similar
 
 
-def _similar_pairs(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those pairs of line hashes (src, dst) whose texts are similar in edits."""
-    pairs, folder = stored(pairs.distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("hash")).distinct()
-    texts = _lines(documents).select(F.xxhash64("plain").alias("hash"), "plain").join(wanted, "hash")
-    texts, kept = stored(texts.groupBy("hash").agg(F.min("plain").alias("plain")), "line-texts")
-    similar = pairs.join(texts.select(F.col("hash").alias("src"), F.col("plain").alias("a")), "src").join(
-        texts.select(F.col("hash").alias("dst"), F.col("plain").alias("b")), "dst"
-    ).where(_similar(F.col("a"), F.col("b")))
-    links, _ = stored(similar.select("src", "dst"), "line-links")
-    remove_stored(documents.sparkSession, folder, kept)
-    return links
-
-
-def _links(documents: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Links that join all distinct lines (by hash) close in fingerprint and in edits.
+def _links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Links that join all distinct lines (by hash) which share a key and are similar in edits.
 
     Lines that share a key are first compared with one of them only. Pairs are
     formed just between lines which that leaves in different groups, so a crowd
     of variants of one line costs a link for each, not for each pair.
     """
-
-    def line(name: str) -> DataFrame:
-        return distinct.select(F.col("hash").alias(name), F.struct("sketch", "short").alias(f"{name}_line"))
-
-    def near(pairs: DataFrame) -> DataFrame:
-        return pairs.where(_close("src_line", "dst_line")).select("src", "dst")
-
     keyed = distinct.select("hash", F.explode("keys").alias("key"))
     leaders = keyed.groupBy("key").agg(F.min("hash").alias("leader"), F.max("hash").alias("last"))
     met, folder = stored(keyed.join(leaders.where("leader < last").drop("last"), "key"), "line-keys")
-    stars = met.where("hash != leader").select(F.col("hash").alias("src"), F.col("leader").alias("dst")).distinct()
-    first = _similar_pairs(documents, near(stars.join(line("src"), "src").join(line("dst"), "dst")))
+    wanted = distinct.join(met.select("hash").distinct(), "hash").select("hash", "first.row", "first.line_no")
+    texts, kept = stored(lines.join(wanted, ["row", "line_no"]).select("hash", "plain"), "line-texts")
 
+    def similar(pairs: DataFrame) -> DataFrame:
+        a, b = (texts.select(F.col("hash").alias(end), F.col("plain").alias(f"{end}_text")) for end in ("src", "dst"))
+        found = pairs.distinct().join(a, "src").join(b, "dst").where(_similar(F.col("src_text"), F.col("dst_text")))
+        return stored(found.select("src", "dst"), "line-links")[0]
+
+    first = similar(met.where("hash != leader").select(F.col("hash").alias("src"), F.col("leader").alias("dst")))
     groups = connected_components(first).withColumnRenamed("node", "hash")
     members = met.join(groups, "hash", "left").select("key", "hash", F.coalesce("component", "hash").alias("component"))
     mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members, kept = stored(members.join(mixed.select("key"), "key").join(line("hash"), "hash"), "line-keys")
-    a, b = (
-        members.select("key", F.col("hash").alias(x), F.col("hash_line").alias(f"{x}_line"), F.col("component").alias(f"{x}_group"))
-        for x in ("src", "dst")
-    )
-    links = first.union(_similar_pairs(documents, near(a.join(b, "key").where("src_group < dst_group"))))
-    remove_stored(documents.sparkSession, folder, kept)
+    members, apart = stored(members.join(mixed.select("key"), "key"), "line-keys")
+    a, b = (members.select("key", F.col("hash").alias(x), F.col("component").alias(f"{x}_group")) for x in ("src", "dst"))
+    links = first.union(similar(a.join(b, "key").where("src_group < dst_group").select("src", "dst")))
+    remove_stored(lines.sparkSession, folder, kept, apart)
     return links
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """_row and line_no (from 0) of every line that repeats an earlier one, exactly or nearly.
+    """row and line_no (from 0) of every line that repeats an earlier one, exactly or nearly.
 
-    `documents` has a fixed number for each row (`_row`). Earlier means a smaller
-    doc_id, then a smaller row number, then a smaller line_no; rows with a NULL
-    doc_id come first.
+    `documents` has the columns `row`, a fixed number for each row, and `document`, with
+    doc_id and text. Earlier means a smaller doc_id, then a smaller row number, then a
+    smaller line_no; rows with a NULL doc_id come first.
     """
     lines = _lines(documents)
     distinct, folder = stored(distinct_lines(lines), "distinct-lines")
-    groups = connected_components(_links(documents, distinct)).withColumnRenamed("node", "hash")
+    groups = connected_components(_links(lines, distinct)).withColumnRenamed("node", "hash")
     grouped = distinct.join(groups, "hash", "left")
     firsts = grouped.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("first").alias("group_first"))
     repeated = (
@@ -180,30 +192,32 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .select("hash", "check", F.coalesce("group_first", "first").alias("stays"), "n", "component")
         .where((F.col("n") > 1) | F.col("component").isNotNull())
     )
-    hashed = lines.select("_row", "doc_id", "line_no", F.xxhash64("plain").alias("hash"), F.xxhash64(F.lit(1), F.col("plain")).alias("check"))
-    found, _ = stored(
-        hashed.join(repeated, ["hash", "check"]).where(~_place().eqNullSafe(F.col("stays"))).select("_row", "line_no"),
-        "repeated-lines",
-    )
-    remove_stored(documents.sparkSession, folder)
+    repeated, looked_up = stored(repeated, "repeated-lines")
+    places, placed = stored(lines.select(*_hashes(), _place().alias("place")), "line-places")
+    found = with_group(places, repeated, ["hash", "check"], "n").where(F.col("place") != F.col("stays"))
+    found, _ = stored(found.select("place.row", "place.line_no"), "repeated-lines")
+    remove_stored(documents.sparkSession, folder, looked_up, placed)
     return found
 
 
-def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """The documents with repeated lines taken out, and how many went (`removed_lines`).
+def without_repeated_lines(documents: DataFrame, count_as: str | None = "removed_lines") -> DataFrame:
+    """The documents with repeated lines taken out of their text.
 
-    Other lines, blank ones included, stay as they are. A NULL text stays NULL.
+    How many went is added as the column `count_as`; give another name, or None for no
+    such column, where the documents have one of that name. Other lines, blank
+    ones included, and all other columns stay as they are. A NULL text stays NULL. An
+    empty table stays empty.
     """
-    numbered, _ = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    gone = repeated_lines(numbered).groupBy("_row").agg(F.collect_list("line_no").alias("_gone"))
+    numbered, _ = stored(
+        documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered"
+    )
+    gone = repeated_lines(numbered).groupBy("row").agg(F.collect_list("line_no").alias("gone"))
 
     def rest(lines: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
         return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rest))
-    joined = numbered.join(gone, "_row", "left")
-    return joined.select(
-        *[text.alias(c) if c == "text" else F.col(c) for c in documents.columns],
-        F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"),
-    )
+    text = F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(let(F.split("document.text", "\n"), rest))
+    columns = [text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns]
+    count = [F.coalesce(F.size("gone"), F.lit(0)).alias(count_as)] if count_as else []
+    return numbered.join(gone, "row", "left").select(*columns, *count)
