@@ -5,15 +5,13 @@ SimHash fingerprint in blocks: its distinct words are dealt into blocks by their
 and a block is the SimHash of its own words. A changed word thus touches two blocks at
 most and leaves the others as they are, however long the line, where a SimHash of all words
 would move a few bits anywhere. By the pigeonhole principle, lines with few changes
-share untouched blocks: lines that agree in a pair of blocks meet there, and are
-linked if their edit similarity is high enough. Of each connected group the first
-place stays.
+share untouched blocks: lines that agree in a block meet there, and are linked if their
+edit similarity is high enough. Of each connected group the first place stays.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +25,15 @@ from tavola.workspace import remove_stored, stored
 BLANKS = r"[\s\x85\p{Z}]+"
 #: The least edit similarity of linked lines.
 SIMILARITY = 0.8
-#: The fewest blocks of a line. Longer lines have twice, four times ... as many, for about this many words each.
-BLOCKS = 10
-WORDS_PER_BLOCK = 1.5
+#: Blocks compared of each line. Short lines have fewer, and are dealt several times; of long ones some are left out.
+BLOCKS = 20
+#: The fewest blocks of one dealing. Longer lines have twice, four times ... as many, for about this many words each.
+LEAST_BLOCKS = 5
+WORDS_PER_BLOCK = 2.5
 #: A line this close to having more or fewer blocks, as a share of its words, gets both fingerprints.
 MARGIN = 0.1
-#: Pairs of blocks need this many letters, or this share of the line's, so that lines don't meet over "of the".
-LETTERS, LETTERS_SHARE = 12, 0.12
-#: Pairs kept of each line, those of smallest hash: near copies share so many pairs that they agree in some of these.
-KEYS = 28
+#: A block needs this many letters, or this share of the line's, so that lines don't meet over "of the".
+LETTERS, LETTERS_SHARE = 14, 0.15
 #: Lines of up to this many words also meet where they agree but for one word.
 SHORT = 4
 #: The lowest bit of all bytes of a long but the highest: sums of up to 127 words keep within their byte.
@@ -58,14 +56,20 @@ def _place() -> Column:
     return F.struct("doc_id", "row", "line_no")
 
 
-def _block_counts(n_words: Column) -> Column:
-    """Into how many blocks a line's words are dealt: one number, or two near a limit."""
+def _dealings(n_words: Column) -> Column:
+    """How a line's words are dealt: the number of blocks (one, or two near a limit) and a number for each dealing."""
 
-    def count(n: Column) -> Column:
-        doublings = F.ceil(F.log2(n / (BLOCKS * WORDS_PER_BLOCK * 2**0.5)))
-        return F.lit(BLOCKS) * F.pow(F.lit(2), F.greatest(doublings, F.lit(0)))
+    def doublings(n: Column) -> Column:
+        return F.greatest(F.ceil(F.log2(n / (LEAST_BLOCKS * WORDS_PER_BLOCK * 2**0.5))), F.lit(0)).cast("int")
 
-    return F.array_distinct(F.array(*[count(n_words * share).cast("int") for share in (1 - MARGIN, 1 + MARGIN)]))
+    most = (BLOCKS // LEAST_BLOCKS).bit_length() - 1
+
+    def dealt(k: Column) -> Column:
+        times = F.pow(F.lit(2), F.greatest(most - k, F.lit(0))).cast("int")
+        of = (F.lit(LEAST_BLOCKS) * F.pow(F.lit(2), k)).cast("int")
+        return F.transform(F.sequence(F.lit(1), times), lambda i: F.struct(of.alias("of"), i.alias("dealing")))
+
+    return F.array_distinct(F.flatten(F.array(*[dealt(doublings(n_words * share)) for share in (1 - MARGIN, 1 + MARGIN)])))
 
 
 def _majority(sums: list[str], n: str) -> Column:
@@ -75,61 +79,32 @@ def _majority(sums: list[str], n: str) -> Column:
     return reduce(Column.bitwiseOR, bits)
 
 
-def _keys(blocks: Column, letters: Column) -> Column:
-    """Where a line may meet near copies: pairs of the fewest blocks, pairs of near neighbours among more."""
-
-    def pairs_of_few(few: Column) -> Column:
-        pairs = combinations(range(BLOCKS), 2)
-        return F.array(*[
-            F.struct(F.lit(BLOCKS * a + b).alias("at"), F.filter(few, lambda x: x["block"].isin(a, b)).alias("both")) for a, b in pairs
-        ])
-
-    def pairs_of_many(many: Column) -> Column:
-        following = [
-            F.transform(many, lambda x, i: F.struct(F.lit(-d).alias("at"), F.array(x, F.get(many, (i + d) % F.size(many))).alias("both")))
-            for d in (1, 2)
-        ]
-        return F.concat(*following)
-
-    pairs = F.concat(
-        let(F.filter(blocks, lambda x: x["of"] == BLOCKS), pairs_of_few), let(F.filter(blocks, lambda x: x["of"] > BLOCKS), pairs_of_many)
-    )
-    least = F.least(F.lit(LETTERS), F.ceil(letters * LETTERS_SHARE))
-    size = lambda both: F.coalesce(F.get(both, F.lit(0))["letters"], F.lit(0)) + F.coalesce(F.get(both, F.lit(1))["letters"], F.lit(0))
-    telling = F.filter(pairs, lambda pair: size(pair["both"]) >= least)
-    return F.slice(F.array_sort(F.array_distinct(F.transform(telling, lambda pair: F.xxhash64(pair)))), 1, KEYS)
-
-
 def _without_a_word(words: Column) -> Column:
     """Hashes of what is left of a short line when one word goes."""
-    rest = F.transform(words, lambda gone: F.xxhash64(F.array_sort(F.filter(words, lambda w: w != gone))))
-    return F.when(F.size(words).between(2, SHORT), rest).otherwise(F.array().cast("array<bigint>"))
+    return F.transform(words, lambda gone: F.xxhash64(F.array_sort(F.filter(words, lambda w: w != gone))))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line of `lines` (row, doc_id, line_no, plain) once, by two hashes of it.
+def line_keys(lines: DataFrame) -> DataFrame:
+    """hash and key of each distinct line of `lines`, a row for each key: lines that share a key may be near copies.
 
-    Returns hash, check, first (its first place), n (how often it comes) and keys.
-    Texts are shuffled once, each distinct one from a task once; the words are
+    Texts are shuffled once, each distinct one from a task once; their words are
     counted where they arrive.
     """
-    texts = lines.select(*_hashes(), _place().alias("place"), "plain").groupBy("hash", "check").agg(
-        F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.min("plain").alias("plain")
-    )
-    line = ["hash", "check", "first", "n", "letters", "short"]
-    words = texts.select("*", F.array_distinct(F.split("plain", " ")).alias("words")).select(
-        "hash", "check", "first", "n", F.length("plain").alias("letters"), _without_a_word(F.col("words")).alias("short"), "words"
+    texts = lines.groupBy(F.xxhash64("plain").alias("hash")).agg(F.min("plain").alias("plain"))
+    words = texts.select("hash", F.length("plain").alias("letters"), F.array_distinct(F.split("plain", " ")).alias("words"))
+    dealt = words.select("hash", "letters", "words", F.explode(_dealings(F.size("words"))).alias("by"))
+    dealt = dealt.select("hash", "letters", "by.*", F.explode("words").alias("word")).select(
+        "hash", "letters", "of", "dealing", F.length("word").alias("size"), F.xxhash64("dealing", "word").alias("h")
     )
-    dealt = words.select(*line, "words", F.explode(_block_counts(F.size("words"))).alias("of")).select(*line, "of", F.explode("words").alias("word"))
-    dealt = dealt.select(*line, "of", F.length("word").alias("size"), F.xxhash64("word").alias("h"))
     sums = [f"s{i}" for i in range(4)]
-    counted = dealt.groupBy(*line, "of", F.pmod("h", "of").cast("int").alias("block")).agg(
+    blocks = dealt.withColumn("block", F.pmod("h", "of")).where(F.col("block") < BLOCKS).groupBy("hash", "letters", "of", "dealing", "block").agg(
         F.count(F.lit(1)).alias("words"), F.sum("size").alias("size"),
         *[F.sum(F.shiftright("h", 4 + i).bitwiseAND(F.lit(LOW_BITS))).alias(s) for i, s in enumerate(sums)],
     )
-    block = F.struct("of", "block", F.col("size").alias("letters"), _majority(sums, "words").alias("bits"))
-    blocks = counted.groupBy(*line).agg(F.array_sort(F.collect_list(block)).alias("blocks"))
-    return blocks.select("hash", "check", "first", "n", F.concat(_keys(F.col("blocks"), F.col("letters")), "short").alias("keys"))
+    telling = blocks.where(F.col("size") >= F.least(F.lit(LETTERS), F.col("letters") * LETTERS_SHARE))
+    keyed = telling.select("hash", F.xxhash64("of", "dealing", "block", "words", "size", _majority(sums, "words")).alias("key"))
+    short = words.where(F.size("words").between(2, SHORT)).select("hash", F.explode(_without_a_word(F.col("words"))).alias("key"))
+    return keyed.union(short)
 
 
 def _similar(a: Column, b: Column) -> Column:
@@ -153,7 +128,7 @@ def _links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     formed just between lines which that leaves in different groups, so a crowd
     of variants of one line costs a link for each, not for each pair.
     """
-    keyed = distinct.select("hash", F.explode("keys").alias("key"))
+    keyed, searched = stored(line_keys(lines), "line-keys")
     leaders = keyed.groupBy("key").agg(F.min("hash").alias("leader"), F.max("hash").alias("last"))
     met, folder = stored(keyed.join(leaders.where("leader < last").drop("last"), "key"), "line-keys")
     wanted = distinct.join(met.select("hash").distinct(), "hash").select("hash", "first.row", "first.line_no")
@@ -171,7 +146,7 @@ def _links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     members, apart = stored(members.join(mixed.select("key"), "key"), "line-keys")
     a, b = (members.select("key", F.col("hash").alias(x), F.col("component").alias(f"{x}_group")) for x in ("src", "dst"))
     links = first.union(similar(a.join(b, "key").where("src_group < dst_group").select("src", "dst")))
-    remove_stored(lines.sparkSession, folder, kept, apart)
+    remove_stored(lines.sparkSession, searched, folder, kept, apart)
     return links
 
 
@@ -183,7 +158,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     smaller line_no; rows with a NULL doc_id come first.
     """
     lines = _lines(documents)
-    distinct, folder = stored(distinct_lines(lines), "distinct-lines")
+    places, placed = stored(lines.select(*_hashes(), _place().alias("place")), "line-places")
+    distinct = places.groupBy("hash", "check").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    distinct, folder = stored(distinct, "distinct-lines")
     groups = connected_components(_links(lines, distinct)).withColumnRenamed("node", "hash")
     grouped = distinct.join(groups, "hash", "left")
     firsts = grouped.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("first").alias("group_first"))
@@ -193,7 +170,6 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .where((F.col("n") > 1) | F.col("component").isNotNull())
     )
     repeated, looked_up = stored(repeated, "repeated-lines")
-    places, placed = stored(lines.select(*_hashes(), _place().alias("place")), "line-places")
     found = with_group(places, repeated, ["hash", "check"], "n").where(F.col("place") != F.col("stays"))
     found, _ = stored(found.select("place.row", "place.line_no"), "repeated-lines")
     remove_stored(documents.sparkSession, folder, looked_up, placed)
