@@ -205,22 +205,25 @@ def feed_to_summary(
 def run_stages(
     spark: SparkSession,
     stage: str,
-    landing: str,
-    staged_dir: str,
-    country_file: str,
+    landing: str | None,
+    staged_dir: str | None,
+    country_file: str | None,
     database: str,
-    stage_one_output: str,
+    stage_one_output: str | None,
     run_ts: datetime,
     file_date: str | None = None,
     country: str | None = None,
     load_stage_one: bool = False,
+    command: str | None = None,
+    **settings,
 ) -> None:
     """Run stage '1', '2', '3' or 'all' in order; the first failing stage stops the run.
 
     Stage two loads the staged folder, plus what stage one wrote when stage one
     ran in the same call (or `load_stage_one` says an earlier run wrote it);
     stage three summarises the snapshot, optionally for one batch and/or one
-    country name. Nothing is dropped or wiped, so a rerun may start at the
+    country name and under the given `settings` (keywords, create_datetime, user_id);
+    `command` goes to its run-log row. Nothing is dropped or wiped, so a rerun may start at the
     stage that failed.
     """
     stages = ["1", "2", "3"] if stage == "all" else [stage]
@@ -233,7 +236,7 @@ def run_stages(
         elif s == "3":
             snapshot = tables.scan(spark, database, SNAPSHOT_TABLE).select(*SIGHTING_COLUMNS)
             dim = tables.scan(spark, database, COUNTRY_TABLE)
-            store_summary(spark, snapshot, dim, database, file_date=file_date, country=country)
+            store_summary(spark, snapshot, dim, database, file_date, country, command, **settings)
         else:
             raise ValueError(f"unknown stage {s!r}: use 1, 2, 3 or all")
 

@@ -39,16 +39,19 @@ def store_summary(
     file_date: str | None = None,
     country: str | None = None,
     command: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Stage three as a logged job: compute the summary and store it.
 
+    `settings` are those of `build_summary`: keywords, create_datetime and user_id.
+
     An unfiltered run replaces the whole summary table; a run for one batch or
     country replaces only the (p_filedate, p_country_name) partitions it produces.
     A failure is logged as FAILED and re-raised.
     """
     tables.create_tables(spark, database)
     with logged_step(spark, database, SUMMARY_STEP, command):
-        rows = build_summary(sightings, countries, file_date=file_date, country=country)
+        rows = build_summary(sightings, countries, file_date=file_date, country=country, **settings)
         tables.write_summary(rows, database, replace_all=file_date is None and country is None)
     return rows
 
@@ -126,6 +129,13 @@ def restaurant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.scan(spark, db, SUMMARY_TABLE)
 
 
+def configured_summary(spark: SparkSession, data_dir: str, command: str, **settings) -> DataFrame:
+    """Stage three alone under its own keywords, user id and creation date; `command` goes to the run log."""
+    db = scratch_database(spark, "configured")
+    store_summary(spark, inputs.sightings(spark, data_dir), inputs.countries(spark, data_dir), db, command=command, **settings)
+    return tables.scan(spark, db, SUMMARY_TABLE)
+
+
 def _rerun(spark: SparkSession, data_dir: str, by_batch: bool, by_country: bool) -> DataFrame:
     s = inputs.sightings(spark, data_dir)
     c = inputs.countries(spark, data_dir)

@@ -89,6 +89,19 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(names, "table_name string")
 
 
+def location(spark: SparkSession, database: str, table: str) -> str:
+    """The folder that holds a table's files."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}")
+    return described.where("col_name = 'Location'").first()["data_type"]
+
+
+def add_partition(spark: SparkSession, database: str, table: str, column: str, value: str) -> None:
+    """Register a partition whose files were put into its folder, unless the table has it already."""
+    spark.sql(
+        f"ALTER TABLE {qualified(database, table)} ADD IF NOT EXISTS PARTITION (`{column}` = :value)", args={"value": value}
+    )
+
+
 def scan(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Read a table by database and name."""
     return spark.table(qualified(database, table))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from tavola.__main__ import main
+import pytest
+
+from tavola.__main__ import main, parse_args
 from tavola.sources import tables
 from tests.test_streaming import FILES, _deliver
 
@@ -38,3 +40,21 @@ def test_all_stages(spark, scratch):
     summary = {r["restaurant_id"]: r for r in tables.scan(spark, "tavola_cli_test", "restaurant_summary").collect()}
     assert summary[5]["m_cuisines"] == "Indian" and summary[5]["p_country_name"] == "Utopia"
     assert summary[1]["p_filedate"] == "20250101_000001"
+
+    # Stage three by itself, under its own settings, and the ingest need no other paths.
+    main(["--stage", "3", "--database", "tavola_cli_test", "--keywords", ",CAF", "--user-id", "7", "--create-datetime", "15-06-2024"])
+    summary = {r["restaurant_id"]: r for r in tables.scan(spark, "tavola_cli_test", "restaurant_summary").collect()}
+    assert summary[5]["m_cuisines"] == "World Cuisines" and summary[1]["m_cuisines"] == "Indian"
+    assert {(r["user_id"], r["create_datetime"]) for r in summary.values()} == {(7, "15-06-2024")}
+    commands = [r["spark_submit_command"] for r in tables.scan(spark, "tavola_cli_test", "run_log").collect()]
+    assert any("--keywords ,CAF --user-id 7" in c for c in commands)
+    before = tables.scan(spark, "tavola_cli_test", "restaurant_snapshot").count()
+    main(["--stage", "ingest", "--database", "tavola_cli_test", "--landing", landing, "--checkpoint", f"{base}/ck", "--archive", f"{base}/old"])
+    assert tables.scan(spark, "tavola_cli_test", "restaurant_snapshot").count() == before + 6
+
+
+def test_a_stage_asks_for_its_own_paths_only(capsys):
+    assert parse_args(["--stage", "2", "--database", "d", "--staged", "s", "--country-file", "c"]).landing is None
+    with pytest.raises(SystemExit):
+        parse_args(["--stage", "ingest", "--database", "d", "--landing", "l"])
+    assert "needs --checkpoint, --archive" in capsys.readouterr().err
