@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions import cuisine_class as cuisine_class_of
 from tavola.functions import rating_colour as rating_colour_of
-from tavola.operators import approx, history, matching, models, reports, runs
+from tavola.operators import approx, history, market, matching, models, reports, runs
 from tavola.operators import snapshot as snap
 from tavola.plans import inputs
 from tavola.plans.summary import build_summary, chosen_rows, describe
@@ -229,3 +229,13 @@ def summary_batch_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = inputs.newest_batch(s)
     before = build_summary(s.where(~F.col(BATCH_COLUMN).eqNullSafe(F.lit(newest))), c)
     return history.summary_delta(before, build_summary(s, c))
+
+
+def market_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's restaurants, newcomers, mean rating and votes as they stood at every month's end."""
+    return market.market_history(inputs.sightings(spark, data_dir), inputs.countries(spark, data_dir))
+
+
+def similar_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each restaurant the five in its city with the most similar cuisines."""
+    return market.similar_restaurants(chosen_rows(inputs.sightings(spark, data_dir), inputs.countries(spark, data_dir)))
