@@ -84,11 +84,12 @@ def _pairs(value: Column) -> Column:
 def pair_ratios(samples: DataFrame) -> list[float]:
     """log P(next | character) under the random model minus that under the identifier model.
 
-    samples: value and `is_random`. All samples are counted; a character rarely
-    seen leans on how common the next one is by itself. Without samples of both
-    kinds every ratio is 0.
+    samples: value and `is_random`. Each distinct string counts once, and each of its
+    pairs once, however many documents hold it: a leaked key doesn't become ordinary by
+    being copied. A character rarely seen leans on how common the next one is by itself.
+    Without samples of both kinds every ratio is 0.
     """
-    counts = samples.select("is_random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("pair").agg(
+    counts = samples.distinct().select("is_random", F.explode(F.array_distinct(_pairs(F.col("value")))).alias("pair")).groupBy("pair").agg(
         count_of(F.col("is_random")).alias("random"), count_of(~F.col("is_random")).alias("ordinary")
     )
     seen = {r["pair"]: (r["random"], r["ordinary"]) for r in counts.collect()}  # at most CLASSES squared
