@@ -152,6 +152,21 @@ def _place(value: Column, cuts: list[float]) -> Column:
     return F.size(F.filter(F.lit(cuts), lambda cut: cut < value))
 
 
+def _safest(equal: dict[tuple[str, bool], list[float]], cuts: dict[str, list[float]]) -> Condition:
+    """Of equally good cuts, the middle one of the measure that leaves the labels furthest apart.
+
+    A gap counts as a share of all that the measure's cuts span, so that measures compare.
+    """
+
+    def gap(option: tuple[str, bool]) -> float:
+        found, span = equal[option], cuts[option[0]][-1] - cuts[option[0]][0]
+        return (found[-1] - found[0]) / span if span else 0.0
+
+    measure, above = max(equal, key=gap)
+    found = equal[measure, above]
+    return Condition(measure, above, found[(len(found) - above) // 2])
+
+
 def _grown(rows: DataFrame, cuts: dict[str, list[float]]) -> Rule:
     """Add the condition of highest gain until the rule is pure or nothing helps."""
     rule: Rule = ()
@@ -165,19 +180,16 @@ def _grown(rows: DataFrame, cuts: dict[str, list[float]]) -> Rule:
         bad, good = (sum(c[i] for c in next(iter(counts.values())).values()) for i in (0, 1))
         if not bad or not good:
             break
-        before, best = log2(bad / (bad + good)), ((0.0, 0.0), None)
+        before, gains = log2(bad / (bad + good)), {}
         for measure, by_place in counts.items():
             low_bad = low_good = 0
             for i, cut in enumerate(cuts[measure]):
                 low_bad, low_good = low_bad + by_place.get(i, (0, 0))[0], low_good + by_place.get(i, (0, 0))[1]
                 for above, b, g in ((False, low_bad, low_good), (True, bad - low_bad, good - low_good)):
-                    # of equally good conditions, the one that rejects the smaller range
-                    option = (_gain(g, b, before), cut if above else -cut)
-                    if option[0] > 0 and option > best[0]:
-                        best = (option, Condition(measure, above, cut))
-        if best[1] is None:
+                    gains.setdefault(_gain(g, b, before), {}).setdefault((measure, above), []).append(cut)
+        if max(gains) <= 0:
             break
-        rule = (*rule, best[1])
+        rule = (*rule, _safest(gains[max(gains)], cuts))
     return rule
 
 
