@@ -12,22 +12,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tavola.llm.page_blocks import LABEL, Block, page_blocks
+from tavola.llm.page_blocks import ASIDE, ASIDE_NAMES, LABEL, MAIN_NAMES, Block, page_blocks
 
 #: Pages that training reads at most, in expectation, and their longest HTML.
 TRAINING_PAGES = 300
 TRAINING_CHARS = 50_000
 
-#: Class names under which sites commonly keep what isn't the main text.
-ASIDE_NAMES = (
-    "nav menu navigation breadcrumb header masthead banner footer copyright sidebar widget related recommended ad"
-    " advert sponsor promo cookie consent notice alert popup modal newsletter subscribe form login search share social"
-    " comment discussion reply pagination tag toolbar"
-).split()
 #: Elements made for such parts.
 ASIDE_TAGS = ["nav", "header", "footer", "aside", "form"]
-#: Class names under which sites commonly keep the main text.
-MAIN_NAMES = "article main content post entry story text body".split()
 
 
 @dataclass(frozen=True)
@@ -72,7 +64,7 @@ def labelled_pages(pages: list[str], seed: int = 7) -> list[list[Block]]:
         blocks = page_blocks(html)
         for block in blocks:
             tags = {f[3:] for f in block.features if f.startswith("in:")}
-            block.main = bool(tags & {"article", "main"}) and not tags & set(ASIDE_TAGS)
+            block.main = bool(tags & {"article", "main"}) and not tags & set(ASIDE_TAGS) and ASIDE not in block.features
         inside, outside = [b.text for b in blocks if b.main], [b.text for b in blocks if not b.main]
         if inside:
             found += [blocks, page_blocks(_relaid(inside, outside or inside[:1], rng))]
@@ -91,6 +83,9 @@ def _relaid(inside: list[str], outside: list[str], rng: random.Random) -> str:
     body = [f"<h1>{escape(inside[0])}</h1>"] + [
         f"<{t}>{escape(text)}</{t}>" for text in inside[1:] for t in [rng.choice("p p p p h2 li blockquote".split())]
     ]
+    if rng.random() < 0.5:
+        items = [rng.choice(inside).split()[: rng.choice([1, 1, 2, 4])] for _ in range(rng.randint(1, 4))]
+        body.insert(rng.randint(1, len(body)), "<ul>" + "".join(f"<li>{escape(' '.join(i))}</li>" for i in items) + "</ul>")
     for _ in range(rng.randint(0, 2)):
         body.insert(rng.randint(1, len(body)), aside())
     tag = rng.choice(["div", "div", "section", "article", "main"])

@@ -19,6 +19,17 @@ HIDDEN_TAGS = frozenset("script style template noscript title iframe object svg
 #: Marks the main text in labelled pages: "1" from here inwards, "0" for a part that isn't.
 LABEL = "data-main-text"
 
+#: Class names under which sites commonly keep what isn't the main text.
+ASIDE_NAMES = (
+    "nav menu navigation breadcrumb header masthead banner footer copyright sidebar widget related recommended ad"
+    " advert sponsor promo cookie consent notice alert popup modal newsletter subscribe form login search share social"
+    " comment discussion reply pagination tag toolbar"
+).split()
+#: Class names under which sites commonly keep the main text.
+MAIN_NAMES = "article main content post entry story text body".split()
+#: Features of a block that stands in a part with such a name.
+ASIDE, MAIN = "named as an aside", "named as main text"
+
 NAME_PARTS = re.compile(r"[a-z]+")
 
 
@@ -60,6 +71,8 @@ class _Reader(HTMLParser):
         found.add(f"linked:{min(4 * self.linked // len(text), 3)}")
         if text[-1] in ".!?…:;\"'”»)":
             found.add("sentence")
+        names = {n for o in self.open for n in o.names}
+        found |= {feature for feature, known in ((ASIDE, ASIDE_NAMES), (MAIN, MAIN_NAMES)) if names & set(known)}
         if "©" in text:
             found.add("copyright")
         return sorted(found)
