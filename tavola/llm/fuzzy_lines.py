@@ -23,17 +23,19 @@ from tavola.workspace import remove_stored, stored
 
 #: A run of white space of any kind, which counts as one blank.
 BLANKS = r"[\s\x85\p{Z}]+"
+#: What makes the former worth looking for: most lines have single blanks only.
+UNUSUAL_BLANKS = r"  |[\t-\r\x1C-\x1F\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 #: The least edit similarity of linked lines.
 SIMILARITY = 0.8
 #: Blocks compared of each line. Short lines have fewer, and are dealt several times; of long ones some are left out.
 BLOCKS = 20
 #: The fewest blocks of one dealing. Longer lines have twice, four times ... as many, for about this many words each.
 LEAST_BLOCKS = 5
-WORDS_PER_BLOCK = 2.5
+WORDS_PER_BLOCK = 2.3
 #: A line this close to having more or fewer blocks, as a share of its words, gets both fingerprints.
 MARGIN = 0.1
 #: A block needs this many letters, or this share of the line's, so that lines don't meet over "of the".
-LETTERS, LETTERS_SHARE = 14, 0.15
+LETTERS, LETTERS_SHARE = 11, 0.12
 #: Lines of up to this many words also meet where they agree but for one word.
 SHORT = 4
 #: The lowest bit of all bytes of a long but the highest: sums of up to 127 words keep within their byte.
@@ -43,7 +45,8 @@ LOW_BITS = 0x0001010101010101
 def _lines(documents: DataFrame) -> DataFrame:
     """row, doc_id, line_no and plain text of every line that isn't blank."""
     lines = documents.select("row", F.col("document.doc_id"), F.posexplode(F.split("document.text", "\n")).alias("line_no", "line"))
-    return lines.select("row", "doc_id", "line_no", F.trim(F.regexp_replace(F.lower("line"), BLANKS, " ")).alias("plain")).where("plain != ''")
+    single = F.when(F.col("line").rlike(UNUSUAL_BLANKS), F.regexp_replace("line", BLANKS, " ")).otherwise(F.col("line"))
+    return lines.select("row", "doc_id", "line_no", F.trim(F.lower(single)).alias("plain")).where("plain != ''")
 
 
 def _hashes() -> list[Column]:
@@ -57,19 +60,24 @@ def _place() -> Column:
 
 
 def _dealings(n_words: Column) -> Column:
-    """How a line's words are dealt: the number of blocks (one, or two near a limit) and a number for each dealing."""
+    """How a line's words are dealt: the number of blocks (one, or two near a limit) and a number for each dealing.
+
+    A short line also has one block for each word (dealings -1, -2, ...) that holds all others.
+    """
 
     def doublings(n: Column) -> Column:
         return F.greatest(F.ceil(F.log2(n / (LEAST_BLOCKS * WORDS_PER_BLOCK * 2**0.5))), F.lit(0)).cast("int")
 
     most = (BLOCKS // LEAST_BLOCKS).bit_length() - 1
 
-    def dealt(k: Column) -> Column:
-        times = F.pow(F.lit(2), F.greatest(most - k, F.lit(0))).cast("int")
-        of = (F.lit(LEAST_BLOCKS) * F.pow(F.lit(2), k)).cast("int")
-        return F.transform(F.sequence(F.lit(1), times), lambda i: F.struct(of.alias("of"), i.alias("dealing")))
+    def dealt(k: int) -> Column:
+        return F.array(*[F.struct(F.lit(LEAST_BLOCKS << k).alias("of"), F.lit(i).alias("dealing")) for i in range(1 << max(most - k, 0))])
 
-    return F.array_distinct(F.flatten(F.array(*[dealt(doublings(n_words * share)) for share in (1 - MARGIN, 1 + MARGIN)])))
+    # A line has fewer than 2**31 words.
+    known = F.array(*[dealt(k) for k in range(31 - LEAST_BLOCKS.bit_length())])
+    usual = F.flatten(F.array_distinct(F.array(*[F.get(known, doublings(n_words * share)) for share in (1 - MARGIN, 1 + MARGIN)])))
+    short = F.slice(F.array(*[F.struct(F.lit(1).alias("of"), F.lit(-i).alias("dealing")) for i in range(1, SHORT + 1)]), F.lit(1), n_words)
+    return F.when(n_words.between(2, SHORT), F.concat(usual, short)).otherwise(usual)
 
 
 def _majority(sums: list[str], n: str) -> Column:
@@ -79,11 +87,6 @@ def _majority(sums: list[str], n: str) -> Column:
     return reduce(Column.bitwiseOR, bits)
 
 
-def _without_a_word(words: Column) -> Column:
-    """Hashes of what is left of a short line when one word goes."""
-    return F.transform(words, lambda gone: F.xxhash64(F.array_sort(F.filter(words, lambda w: w != gone))))
-
-
 def line_keys(lines: DataFrame) -> DataFrame:
     """hash and key of each distinct line of `lines`, a row for each key: lines that share a key may be near copies.
 
@@ -93,8 +96,10 @@ def line_keys(lines: DataFrame) -> DataFrame:
     texts = lines.groupBy(F.xxhash64("plain").alias("hash")).agg(F.min("plain").alias("plain"))
     words = texts.select("hash", F.length("plain").alias("letters"), F.array_distinct(F.split("plain", " ")).alias("words"))
     dealt = words.select("hash", "letters", "words", F.explode(_dealings(F.size("words"))).alias("by"))
-    dealt = dealt.select("hash", "letters", "by.*", F.explode("words").alias("word")).select(
-        "hash", "letters", "of", "dealing", F.length("word").alias("size"), F.xxhash64("dealing", "word").alias("h")
+    dealing = F.col("by.dealing")
+    others = F.when(dealing < 0, F.array_remove("words", F.get("words", -dealing - 1))).otherwise(F.col("words"))
+    dealt = dealt.select("hash", "letters", "by.*", F.explode(others).alias("word")).select(
+        "hash", "letters", "of", "dealing", F.length("word").alias("size"), F.xxhash64(F.greatest("dealing", F.lit(0)), "word").alias("h")
     )
     sums = [f"s{i}" for i in range(4)]
     blocks = dealt.withColumn("block", F.pmod("h", "of")).where(F.col("block") < BLOCKS).groupBy("hash", "letters", "of", "dealing", "block").agg(
@@ -102,9 +107,8 @@ def line_keys(lines: DataFrame) -> DataFrame:
         *[F.sum(F.shiftright("h", 4 + i).bitwiseAND(F.lit(LOW_BITS))).alias(s) for i, s in enumerate(sums)],
     )
     telling = blocks.where(F.col("size") >= F.least(F.lit(LETTERS), F.col("letters") * LETTERS_SHARE))
-    keyed = telling.select("hash", F.xxhash64("of", "dealing", "block", "words", "size", _majority(sums, "words")).alias("key"))
-    short = words.where(F.size("words").between(2, SHORT)).select("hash", F.explode(_without_a_word(F.col("words"))).alias("key"))
-    return keyed.union(short)
+    bits = _majority(sums, "words")
+    return telling.select("hash", F.xxhash64("of", F.greatest("dealing", F.lit(0)), "block", "words", "size", bits).alias("key"))
 
 
 def _similar(a: Column, b: Column) -> Column:
