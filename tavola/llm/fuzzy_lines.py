@@ -27,6 +27,8 @@ BLANKS = r"[\s\x85\p{Z}]+"
 UNUSUAL_BLANKS = r"  |[\t-\r\x1C-\x1F\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 #: The least edit similarity of linked lines.
 SIMILARITY = 0.8
+#: The least share of common words among those of both lines. Unlike lines fail here, before their edits are counted.
+COMMON_WORDS = 1 / 3
 #: Blocks compared of each line. Short lines have fewer, and are dealt several times; of long ones some are left out.
 BLOCKS = 20
 #: The fewest blocks of one dealing. Longer lines have twice, four times ... as many, for about this many words each.
@@ -112,7 +114,7 @@ def line_keys(lines: DataFrame) -> DataFrame:
 
 
 def _similar(a: Column, b: Column) -> Column:
-    """Edit similarity of at least SIMILARITY.
+    """Edit similarity of at least SIMILARITY, and of the words of at least COMMON_WORDS unless the lines are short.
 
     The distance costs length times the edits allowed, and most candidates differ
     by a few edits only, so small allowances are tried before the full one.
@@ -122,7 +124,11 @@ def _similar(a: Column, b: Column) -> Column:
     for part in (1.0, 0.1, 0.01):
         allowed = F.floor(longer * (1 - SIMILARITY) * part + 1e-9).cast("int")
         similar = F.when(F.call_function("levenshtein", a, b, allowed) >= 0, True).otherwise(similar)
-    return (F.abs(F.length(a) - F.length(b)) <= F.floor(longer * (1 - SIMILARITY) + 1e-9)) & similar
+    words = [F.array_distinct(F.split(x, " ")) for x in (a, b)]
+    common = F.size(F.array_intersect(*words))
+    worth = (F.greatest(*map(F.size, words)) <= SHORT) | (common >= COMMON_WORDS * (F.size(words[0]) + F.size(words[1]) - common))
+    close = F.abs(F.length(a) - F.length(b)) <= F.floor(longer * (1 - SIMILARITY) + 1e-9)
+    return F.when(close, F.when(worth, similar).otherwise(False)).otherwise(False)
 
 
 def _links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
