@@ -91,7 +91,7 @@ def feed_to_tsv(
     """Stage one: every landing '.json' file to staged text, one output per input file.
 
     Outputs are partitioned by each file's batch stamp (`file_date=<stamp>/`), with
-    a header of display names in every file. The destination must not exist.
+    a header of display names in every file, also where a feed file has no entries. The destination must not exist.
     Returns the manifest: source file_name and its file_date.
     """
     tables.create_tables(spark, database)
@@ -102,6 +102,8 @@ def feed_to_tsv(
         entries = feed_entries(spark, landing).join(size_checked(manifest), "file_name")
         one_file_each = entries.select(*FIELDS, BATCH_COLUMN).repartition(BATCH_COLUMN)
         staged.write_tsv(one_file_each, destination, partition_by=[BATCH_COLUMN])
+        without_entries = manifest.join(staged.written_parts(spark, destination, BATCH_COLUMN), BATCH_COLUMN, "left_anti")
+        staged.write_headers(without_entries, destination, BATCH_COLUMN)
     except BaseException:
         _log_failure(spark, files, database, FEED_STEP, landing, start)
         raise

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.operators import runs as run_ops
@@ -179,6 +179,41 @@ def summary_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy(*SUMMARY_PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def partition_drift(before: DataFrame, after: DataFrame, produced: DataFrame) -> DataFrame:
+    """Compare a stored summary's partitions before and after a rerun that produced the partitions `produced`.
+
+    `before` holds p_filedate, p_country_name and rows. A partition that the rerun left
+    behind may still hold restaurants that it stored elsewhere: `repeated` counts the
+    rows whose restaurant also stands in another partition.
+    """
+    counted = after.groupBy("restaurant_id", *SUMMARY_PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
+    places = F.count(F.lit(1)).over(Window.partitionBy("restaurant_id"))
+    now = counted.select(*SUMMARY_PARTITIONS, "rows", F.when(places > 1, F.col("rows")).otherwise(0).alias("repeated"))
+    none = F.lit(0).cast("long")
+
+    def side(rows: DataFrame, **given) -> DataFrame:
+        columns = {"rows_before": none, "rows_after": none, "replaced": F.lit(False), "repeated": none} | given
+        return rows.select(*SUMMARY_PARTITIONS, *[c.alias(name) for name, c in columns.items()])
+
+    both = side(before, rows_before=F.col("rows")).union(side(now, rows_after=F.col("rows"), repeated=F.col("repeated")))
+    return both.union(side(produced.select(*SUMMARY_PARTITIONS).distinct(), replaced=F.lit(True))).groupBy(*SUMMARY_PARTITIONS).agg(
+        F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"),
+        F.bool_or("replaced").alias("replaced"), F.sum("repeated").alias("repeated"),
+    )
+
+
+def summary_partition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a rerun for the second-newest batch replaces in the full summary, and what it leaves behind."""
+    s, c = inputs.sightings(spark, data_dir), inputs.countries(spark, data_dir)
+    batch = inputs.newest_batch(s, rank=2)
+    db = scratch_database(spark, "drift")
+    store_summary(spark, s, c, db)
+    partitions = tables.scan(spark, db, SUMMARY_TABLE).groupBy(*SUMMARY_PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
+    before = cut_lineage(partitions)
+    produced = before.limit(0) if batch is None else store_summary(spark, s, c, db, file_date=batch)
+    return partition_drift(before, tables.scan(spark, db, SUMMARY_TABLE), produced)
+
+
 def summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of every batch but the newest, then the newest batch merged into it."""
     s = inputs.sightings(spark, data_dir)

@@ -31,7 +31,7 @@ def read_documents(spark: SparkSession, folder: str, pattern: str = FEED_GLOB) -
     """One row per feed document: file_name, modified_at and the `restaurants` list.
 
     A line holding an object is one document; a line holding an array gives one
-    document per element. Blank lines give nothing; malformed lines are dropped.
+    document per object in it. Blank lines give nothing; malformed lines are dropped.
     """
     raw = (
         spark.read.schema(feed_reader_schema())
@@ -45,14 +45,41 @@ def read_documents(spark: SparkSession, folder: str, pattern: str = FEED_GLOB) -
 def documents_from(raw: DataFrame) -> DataFrame:
     """The documents of a raw feed read (batch or streaming), with their file.
 
-    A field of another type costs only that field; malformed lines go.
+    A field of another type costs only that field, and an array element that is no
+    object only that element; malformed lines go.
     """
-    readable = F.col("restaurants").isNotNull() | F.col(UNREAD).isNull() | line_documents(F.col(UNREAD)).isNotNull()
-    return raw.where(readable).select(
+    fits = F.col("restaurants").isNotNull() | F.col(UNREAD).isNull()
+    documents = F.when(fits, F.array(F.struct("restaurants"))).otherwise(_unfitting_documents(F.col(UNREAD)))
+    return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        "restaurants",
-    )
+        F.explode(documents).alias("document"),
+    ).select("file_name", "modified_at", "document.restaurants")
+
+
+def _unfitting_documents(line: Column) -> Column:
+    """What a row without a restaurants list stands for, given the text of its line.
+
+    The reader gives one such row for an object, and for each element of an array of
+    objects; it stands for one document whose list has another type. An array with
+    other elements also gives one row only, so its objects are read here.
+    """
+    itself = F.array(F.struct(F.lit(None).cast(DOCUMENT_SCHEMA["restaurants"].dataType).alias("restaurants")))
+    return F.coalesce(_mixed_objects(line), F.when(F.exists(line_documents(line), lambda d: d.isNotNull()), itself))
+
+
+def _mixed_objects(line: Column) -> Column:
+    """The documents of an array that also holds other elements; NULL for any other line."""
+    kinds = F.transform(F.try_variant_get(F.try_parse_json(line), "$", "array<variant>"), F.schema_of_variant)
+    elements = F.get(F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<array<string>>"), F.lit(0))
+    objects = F.filter(elements, lambda _, i: F.get(kinds, i).startswith("OBJECT"))
+    mixed = F.exists(kinds, lambda kind: ~kind.startswith("OBJECT"))
+    return F.when(mixed, F.transform(objects, lambda text: F.from_json(text, DOCUMENT_SCHEMA)))
+
+
+def loaded_documents(line: Column) -> Column:
+    """The documents that a load takes from a line: its object, or the objects of its array."""
+    return F.coalesce(F.filter(line_documents(line), lambda d: d.isNotNull()), _mixed_objects(line))
 
 
 def line_documents(body: Column) -> Column:

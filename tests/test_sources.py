@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timezone
 
 from tavola.functions import type_text_columns
-from tavola.operators.feed_audit import classify_lines, feed_file_report
+from tavola.operators.feed_audit import classify_lines, feed_file_report, feed_schema_drift, staged_file_check
+from tavola.plans import stages
 from tavola.plans.exports import export_snapshot, read_export
-from tavola.schemas import FIELDS, SNAPSHOT_SCHEMA
+from tavola.schemas import DISPLAY_HEADERS, FIELDS, SNAPSHOT_SCHEMA
 from tavola.sources import feed, staged
 from tavola.sources.country_file import read_country_file
+from tavola.workspace import scratch_database
 
 FEED_LINES = [
     '{"restaurants":[{"restaurant":{"id":"1","name":"A","user_rating":{"votes":"12","aggregate_rating":4.10}}},null]}',
@@ -168,3 +171,48 @@ def test_text_after_a_document_makes_a_line_bad(spark):
     table = spark.createDataFrame([("a.json", i, line) for i, line in enumerate(lines)], "file_name string, line_no int, body string")
     good = {r["line_no"] for r in classify_lines(table).where("good").collect()}
     assert good == {0, 4, 5}
+
+
+def test_objects_of_a_mixed_array_are_documents(spark, scratch):
+    one = '{"restaurants":[{"restaurant":{"id":"1"}}]}'
+    lines = [f'[1, {one}, "{{}}", null, [2], {{}}]', f"[null, {one}, {one}]", f'[{{"restaurants":5}}, {one}]',
+             '{"restaurants":"x"}', "[1, 2]", "[]", "null", "5", f"[1, {one}"]
+    for i, line in enumerate(lines):
+        _write(f"{scratch}/mixed", f"f{i}.json", [line])
+    scan = feed.scan_summary(feed.read_documents(spark, f"{scratch}/mixed")).collect()
+    found = sorted((r["file_name"], r["restaurant_count"] or 0) for r in scan)
+    assert found == [("f0.json", 0), ("f0.json", 1), ("f1.json", 1), ("f1.json", 1), ("f2.json", 0), ("f2.json", 1), ("f3.json", 0)]
+
+
+def test_each_feed_file_gives_a_staged_file(spark, scratch):
+    _write(f"{scratch}/staging", "a.json", ['{"restaurants":[{"restaurant":{"id":"1"}}]}'])
+    _write(f"{scratch}/staging", "b.json", ['{"restaurants":[]}'])
+    _write(f"{scratch}/staging", "c.json", ["", ""])
+    out, db = f"{scratch}/staged-out", scratch_database(spark, "headers")
+    manifest = stages.feed_to_tsv(spark, f"{scratch}/staging", out, db, datetime(2025, 1, 1, tzinfo=timezone.utc))
+    texts = spark.read.text(out, wholetext=True).collect()
+    assert {r["file_date"] for r in texts} == {r["file_date"] for r in manifest.collect()} and len(texts) == 3
+    assert all(r["value"].startswith("\t".join(DISPLAY_HEADERS) + "\n") for r in texts)
+    assert [r["restaurant_id"] for r in staged.read_tsv(spark, out, ["file_date"]).collect()] == ["1"]
+
+
+def test_a_quoted_header_is_not_the_header(spark, scratch):
+    headers = {"plain.csv": "\t".join(DISPLAY_HEADERS), "quoted.csv": "\t".join(f'"{n}"' for n in DISPLAY_HEADERS)}
+    folder = f"{scratch}/headers"
+    for name, header in headers.items():
+        _write(folder, name, [header, "\t" * 19])
+    files = staged.list_files(spark, folder, staged.STAGED_GLOB)
+    checked = staged_file_check(staged.read_records(spark, folder, header=False), files, staged.first_lines(spark, folder))
+    assert {r["file_name"]: (r["header_ok"], r["records"]) for r in checked.collect()} == {
+        "plain.csv": (True, 1), "quoted.csv": (False, 1)}
+
+
+def test_field_types_of_a_file_as_inferred(spark):
+    def line(*ids):
+        return '{"restaurants":[' + ",".join(f'{{"restaurant":{{"id":{i}}}}}' for i in ids) + "]}"
+
+    cases = {"string": ("true", 1), "boolean": ("true", "null"), "bigint": (1, 2), "double": (1, 2.5), "missing": ("null",)}
+    lines = [(f"{kind}.json", 1, line(*ids)) for kind, ids in cases.items()]
+    drift = feed_schema_drift(spark.createDataFrame(lines, "file_name string, line_no int, body string"))
+    rows = drift.where("field = 'restaurant_id'").collect()
+    assert {r["file_name"]: r["inferred_type"] for r in rows} == {f"{kind}.json": kind for kind in cases}
