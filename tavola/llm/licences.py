@@ -1,11 +1,12 @@
-"""Licence notices found through a positional index of their words.
-
-Each licence has a short notice as its template. All licence words of a
-document are looked up in the templates; every hit votes for the place where
-the notice would start (word position in the document minus position in the
-template), and a licence counts only where votes agree on a place and a key
-phrase stands word for word. Each notice is judged by itself, whatever others
-the document holds.
+"""Licence notices found through a positional index of rare words.
+
+Each licence has one or more short notices as templates. Of every notice, the words that
+fewest documents hold (the highest inverse document frequency) choose the candidates:
+each of them that a document holds points to the place where the notice would start, its
+place in the document minus its place in the notice, and most of them must point to the
+same one. The notice counts if its key phrase, which grants the licence, then stands word
+for word where that start puts it. So a licence that is only mentioned gives nothing, and
+each notice is judged by itself, whatever others the document holds.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tavola.llm.text import ascii_lower, let, split_words, whole_text
@@ -26,11 +27,11 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 @dataclass(frozen=True)
 class Licence:
-    """A label, the notice it is known by, and the phrases of which one must be there."""
+    """A label, a notice it is known by, and the phrase of that notice which has to be there."""
 
     label: str
     notice: str
-    key_phrases: tuple[str, ...]
+    key_phrase: str
 
 
 #: Phrases that name a licence outright.
@@ -44,55 +45,67 @@ PHRASES = {
 LICENCES = [
     Licence("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and"
             " associated documentation files the software to deal in the software without restriction",
-            ("permission is hereby granted free of charge",)),
+            "permission is hereby granted free of charge"),
     Licence("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in"
-            " compliance with the license", ("apache license version 2", "apache license 2 0", "apache 2 0 license")),
+            " compliance with the license", "under the apache license version 2"),
+    Licence("apache-2", "licensed under the apache license 2 0", "under the apache license 2 0"),
+    Licence("apache-2", "licensed under the apache 2 0 license", "under the apache 2 0 license"),
     Licence("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
-            " provided that the following conditions are met", ("redistribution and use in source and binary forms",)),
-    Licence("gpl", "this work is licensed under the gnu general public license version 3",
-            ("gnu general public license",)),
-    Licence("lgpl", "this library is licensed under the gnu lesser general public license version 3",
-            ("gnu lesser general public license",)),
+            " provided that the following conditions are met", "redistribution and use in source and binary forms"),
+    Licence("gpl", "licensed under the gnu general public license version 3", "under the gnu general public license"),
+    Licence("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as"
+            " published by the free software foundation", "under the terms of the gnu general public license"),
+    Licence("gpl", "licensed under gpl v3", "under gpl"),
+    Licence("gpl", "licensed under the gpl v3", "under the gpl"),
+    Licence("lgpl", "licensed under the gnu lesser general public license version 3",
+            "under the gnu lesser general public license"),
+    Licence("lgpl", "licensed under lgpl v3", "under lgpl"),
     Licence("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0",
-            ("mozilla public license",)),
-    Licence("cc-by", "this work is licensed under a creative commons attribution 4 0 international license",
-            ("creative commons attribution 4 0", "creative commons attribution 3 0", "licensed under cc by 4 0")),
-    Licence("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license",
-            ("creative commons attribution sharealike", "cc by sa")),
-    Licence("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international"
-            " license", ("creative commons attribution noncommercial", "cc by nc")),
+            "terms of the mozilla public license"),
+    Licence("cc-by", "licensed under a creative commons attribution 4 0 international license",
+            "under a creative commons attribution 4 0"),
+    Licence("cc-by", "licensed under a creative commons attribution 3 0 unported license",
+            "under a creative commons attribution 3 0"),
+    Licence("cc-by", "licensed under cc by 4 0", "under cc by 4 0"),
+    Licence("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license",
+            "under a creative commons attribution sharealike"),
+    Licence("cc-by-sa", "licensed under cc by sa 4 0", "under cc by sa"),
+    Licence("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license",
+            "under a creative commons attribution noncommercial"),
 ]
 
-#: Words that give a notice away; texts without any of them hold none.
-TELLING = sorted(
-    "license licence licensed apache mit cc gnu mozilla commons redistribution sharealike noncommercial hereby".split()
-)
-#: Votes that must agree on a place, and those at which a notice counts in full.
-VOTES = 2
-FULL_VOTES = 8
+#: Every key phrase and outright phrase holds one of these, so texts without any hold no notice.
+TELLING = "apache mit cc gnu gpl lgpl mozilla commons redistribution hereby".split()
+#: How many places of a notice, those of its rarest words, choose candidates; more than half must agree.
+RARE = 8
 
 
 def _template_words() -> list[str]:
-    texts = [*PHRASES, *[t for licence in LICENCES for t in (licence.notice, *licence.key_phrases)]]
-    return sorted({w for text in texts for w in text.split()} | set(TELLING))
+    texts = [*PHRASES, *[licence.notice for licence in LICENCES]]
+    return sorted({w for text in texts for w in text.split()})
 
 
 def _licence_words(documents: DataFrame) -> DataFrame:
-    """Each document's n_words and, where a telling word occurs, the places of all licence words in it."""
+    """Each document's n_words, the licence words it holds and, where a telling one is among them, all their places."""
     words = split_words(ascii_lower(whole_text(F.col("text"))), SEPARATORS)
+    known = F.array(*map(F.lit, _template_words()))
 
-    def places(found: Column) -> Column:
+    def present(found: Column) -> Column:
+        return F.struct(found.alias("words"), F.array_intersect(found, known).alias("present"))
+
+    def places(x: Column) -> Column:
         located = F.filter(
-            F.transform(found, lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
-            lambda x: x["word"].isin(_template_words()),
+            F.transform(x["words"], lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
+            lambda place: place["word"].isin(_template_words()),
         )
         empty = F.array().cast("array<struct<at:int,word:string>>")
         return F.struct(
-            F.size(found).cast("long").alias("n_words"),
-            F.when(F.exists(found, lambda w: w.isin(TELLING)), located).otherwise(empty).alias("places"),
+            F.size(x["words"]).cast("long").alias("n_words"),
+            x["present"].alias("present"),
+            F.when(F.arrays_overlap(x["present"], F.array(*map(F.lit, TELLING))), located).otherwise(empty).alias("places"),
         )
 
-    return documents.select("doc_id", let(words, places).alias("found")).select("doc_id", "found.*")
+    return documents.select("doc_id", let(let(words, present), places).alias("found")).select("doc_id", "found.*")
 
 
 def _phrase_starts(places: Column, phrase: str) -> Column:
@@ -112,22 +125,38 @@ def _phrase_starts(places: Column, phrase: str) -> Column:
     return F.transform(starts, lambda x: x["at"].cast("long"))
 
 
-def _aligned_notices(found: DataFrame) -> DataFrame:
-    """Per row: the licences whose notice lines up with the row's words, with the share of it that does."""
-    spark = found.sparkSession
-    postings = F.broadcast(
-        spark.createDataFrame(
-            [(w, lic.label, i, len(lic.notice.split())) for lic in LICENCES for i, w in enumerate(lic.notice.split())],
-            "word string, label string, position int, notice_words int",
-        )
+def _index(found: DataFrame) -> DataFrame:
+    """A row for each word of each notice: its place, and whether it is one of the rarest or in the key phrase.
+
+    How rare a word is comes from all documents. Its size depends on the notices alone.
+    """
+    rows = []
+    for number, licence in enumerate(LICENCES):
+        words, key = licence.notice.split(), licence.key_phrase.split()
+        first = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
+        rows += [(w, number, licence.label, i, first <= i < first + len(key)) for i, w in enumerate(words)]
+    notices = found.sparkSession.createDataFrame(rows, "word string, notice int, label string, position int, in_key boolean")
+    holders = found.select(F.explode("present").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+    rarest = Window.partitionBy("notice").orderBy(F.coalesce("holders", F.lit(0)), "word", "position")
+    whole = Window.partitionBy("notice")
+    return notices.join(F.broadcast(holders), "word", "left").select(
+        "word", "notice", "label", "position", "in_key",
+        (F.row_number().over(rarest) <= RARE).alias("rare"),
+        F.count(F.lit(1)).over(whole).alias("notice_words"),
+        F.count_if("in_key").over(whole).alias("key_words"),
     )
+
+
+def _aligned_notices(found: DataFrame) -> DataFrame:
+    """Per row: the licences of notices that stand in it, with the largest share of such a notice's words."""
     words = found.where(F.size("places") > 0).select("row", F.explode("places").alias("x")).select("row", "x.*")
-    votes = words.join(postings, "word").groupBy(
-        "row", "label", "notice_words", (F.col("at") - F.col("position")).alias("start")
-    ).agg(F.count(F.lit(1)).alias("votes"))
-    return votes.where(F.col("votes") >= VOTES).groupBy("row", "label").agg(
-        F.max(F.col("votes") / F.least("notice_words", F.lit(FULL_VOTES))).alias("share")
-    ).groupBy("row").agg(F.collect_list(F.struct("label", F.least("share", F.lit(1.0)).alias("share"))).alias("aligned"))
+    starts = words.join(F.broadcast(_index(found)), "word").groupBy(
+        "row", "notice", "label", "notice_words", "key_words", (F.col("at") - F.col("position")).alias("start")
+    ).agg(F.count_if("rare").alias("rare"), F.count_if("in_key").alias("in_key"), F.count(F.lit(1)).alias("words"))
+    candidates = starts.where(F.col("rare") * 2 > F.least("notice_words", F.lit(RARE)))
+    standing = candidates.where(F.col("in_key") == F.col("key_words"))
+    best = standing.groupBy("row", "label").agg(F.max(F.col("words") / F.col("notice_words")).alias("share"))
+    return best.groupBy("row").agg(F.collect_list(F.struct("label", "share")).alias("aligned"))
 
 
 def licence_scan(documents: DataFrame) -> DataFrame:
@@ -144,23 +173,17 @@ def licence_scan(documents: DataFrame) -> DataFrame:
 
     def of_row(places: Column) -> Column:
         starts = {phrase: _phrase_starts(places, phrase) for phrase in PHRASES}
-        keyed = [
-            F.when(reduce(lambda a, b: a | b, [F.size(_phrase_starts(places, p)) > 0 for p in lic.key_phrases]), F.lit(lic.label))
-            for lic in LICENCES
-        ]
         named = [F.when(F.size(s) > 0, F.lit(PHRASES[p])) for p, s in starts.items()]
         return F.struct(
             F.flatten(F.array(*starts.values())).alias("starts"),
             F.array_compact(F.array(*named)).alias("named"),
-            F.array_compact(F.array(*keyed)).alias("keyed"),
         )
 
     marked = found.where(F.size("places") > 0).select("row", of_row(F.col("places")).alias("m")).select("row", "m.*")
     marked = marked.join(_aligned_notices(found), "row", "left")
     none = F.array().cast("array<string>")
-    verified = F.filter(F.col("aligned"), lambda x: F.array_contains("keyed", x["label"]))
-    labels = F.array_sort(F.array_union("named", F.coalesce(F.transform(verified, lambda x: x["label"]), none)))
-    best = F.coalesce(F.array_max(F.transform(verified, lambda x: x["share"])), F.lit(0.0))
+    labels = F.array_sort(F.array_union("named", F.coalesce(F.transform("aligned", lambda x: x["label"]), none)))
+    best = F.coalesce(F.array_max(F.transform("aligned", lambda x: x["share"])), F.lit(0.0))
     marked = marked.select(
         "row",
         F.size("starts").cast("long").alias("n_base"),
