@@ -128,10 +128,10 @@ def add_measures(
     )
 
 
-def summary_projection(rows: DataFrame, name_col: str = "country") -> DataFrame:
-    """Rename the partition columns, drop helpers and order the 26 summary columns."""
+def summary_projection(rows: DataFrame, name_col: str = "country", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename the partition columns, drop helpers but those in `keep`, and order the 26 summary columns."""
     renamed = rows.withColumnsRenamed({BATCH_COLUMN: "p_filedate", name_col: "p_country_name"})
-    return renamed.select(*SUMMARY_COLUMNS)
+    return renamed.select(*SUMMARY_COLUMNS, *keep)
 
 
 def fill_string_nulls(rows: DataFrame, value: str = MISSING_TEXT) -> DataFrame:

@@ -43,11 +43,12 @@ def describe(
     create_datetime: str = DEFAULT_CREATE_DATETIME,
     user_id: int = DEFAULT_USER_ID,
     widen: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Add colour, cuisine class and audit columns, project the summary layout, fill NA."""
+    """Add colour, cuisine class and audit columns, project the summary layout (and `keep`), fill NA."""
     rows = add_measures(chosen, keywords, widen)
     rows = audit_columns(rows, create_datetime, user_id)
-    return fill_string_nulls(summary_projection(rows))
+    return fill_string_nulls(summary_projection(rows, keep=keep))
 
 
 def build_summary(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.operators import runs as run_ops
@@ -97,13 +97,17 @@ def replace_summary_rows(
         .join(rewrite.select(*SUMMARY_PARTITIONS).distinct(), SUMMARY_PARTITIONS, "left_anti")
         .collect()
     )
-    if emptied:
+    tables.write_summary(rewrite, database, replace_all=False)
+    drop_summary_partitions(spark, database, emptied)
+
+
+def drop_summary_partitions(spark: SparkSession, database: str, parts: list[Row]) -> None:
+    """Drop the given (p_filedate, p_country_name) partitions of the stored summary, with their rows."""
+    if parts:
         specs = ", ".join(
-            "PARTITION (" + ", ".join(f"{k} = {_sql_text(part[k])}" for k in SUMMARY_PARTITIONS) + ")"
-            for part in emptied
+            "PARTITION (" + ", ".join(f"{k} = {_sql_text(part[k])}" for k in SUMMARY_PARTITIONS) + ")" for part in parts
         )
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    tables.write_summary(rewrite, database, replace_all=False)
+        spark.sql(f"ALTER TABLE {tables.qualified(database, SUMMARY_TABLE)} DROP IF EXISTS {specs}")
 
 
 def _sql_text(value: str) -> str:
