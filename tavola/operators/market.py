@@ -15,6 +15,8 @@ from tavola.workspace import cut_lineage
 RATING_STEP = 2.0**-30
 #: Neighbours kept for each restaurant.
 NEIGHBOURS = 5
+#: Menus of up to this many cuisine items are looked up by every set of their items.
+MOST_ITEMS = 8
 
 
 def market_history(sightings: DataFrame, countries: DataFrame) -> DataFrame:
@@ -68,6 +70,50 @@ def market_history(sightings: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def _share(both: Column, a: Column, b: Column) -> Column:
+    """The share of common items of two menus, from their numbers of items."""
+    return both / (a + b - both)
+
+
+def _sets(items: str) -> Column:
+    """Every set of one or more of a menu's items."""
+    none = F.array(F.array().cast("array<string>"))
+    sets = F.aggregate(items, none, lambda found, item: F.concat(found, F.transform(found, lambda s: F.concat(s, F.array(item)))))
+    return F.filter(sets, lambda s: F.size(s) > 0)
+
+
+def _best_first() -> list[Column]:
+    return [F.col("votes").desc_nulls_last(), F.col("restaurant_id")]
+
+
+def _near_by_sets(foremost: DataFrame, k: int) -> DataFrame:
+    """Menus of up to MOST_ITEMS items, and for each set of their items the k + 1 best restaurants that serve it."""
+    few = foremost.where(F.size("items") <= MOST_ITEMS)
+    serving = few.select("city", "votes", "restaurant_id", F.size("items").alias("size"), F.explode(_sets("items")).alias("set"))
+    place = F.row_number().over(Window.partitionBy("city", "set").orderBy("size", *_best_first()))
+    serving = serving.withColumn("place", place).where(F.col("place") <= k + 1)
+    serving = serving.groupBy("city", "set").agg(F.collect_list(F.struct("size", "votes", "restaurant_id")).alias("best"))
+    sets = few.where("place = 1").select("city", "items", F.explode(_sets("items")).alias("set"))
+    met = sets.join(serving, ["city", "set"]).select("city", "items", F.size("set").alias("both"), "best")
+    # Moved to their menus while still in lists, which are much smaller than a row for each restaurant.
+    near = met.repartition("city", "items").select("city", "items", "both", F.explode("best").alias("other"))
+    similarity = _share(F.col("both"), F.size("items"), F.col("other.size"))
+    return near.select("city", "items", similarity.alias("similarity"), "other.votes", "other.restaurant_id")
+
+
+def _near_long_menus(foremost: DataFrame) -> DataFrame:
+    """Menus and restaurants with a common item where either menu has more than MOST_ITEMS: too many sets, but few such menus."""
+    menus = foremost.where("place = 1").select("city", "items")
+    long = menus.where(F.size("items") > MOST_ITEMS).select("city", F.col("items").alias("long"), F.explode("items").alias("item"))
+    common = long.join(menus.select("city", "items", F.explode("items").alias("item")), ["city", "item"])
+    common = common.groupBy("city", "long", "items").agg(F.count(F.lit(1)).alias("both"))
+    to_short = common.where(F.size("items") <= MOST_ITEMS).select("city", "items", F.col("long").alias("other"), "both")
+    pairs = common.select("city", F.col("long").alias("items"), F.col("items").alias("other"), "both").union(to_short)
+    similarity = _share(F.col("both"), F.size("items"), F.size("other"))
+    near = pairs.withColumn("similarity", similarity).join(foremost.withColumnRenamed("items", "other"), ["city", "other"])
+    return near.select("city", "items", "similarity", "votes", "restaurant_id")
+
+
 def similar_restaurants(chosen: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """For each restaurant the `k` in its city whose cuisines are most like its own: restaurant_id, rank, similar_id, similarity.
 
@@ -75,8 +121,11 @@ def similar_restaurants(chosen: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     Similarity is the share of common cuisine items; ties go to more votes, then to the
     smaller id. Restaurants with the same items have the same neighbours but for
     themselves, so whole menus are compared, each standing for its k + 1 foremost
-    restaurants. A menu with more than k restaurants needs no comparison at all: they are
-    each other's nearest. A crowded city thus costs its rare menus, not its pairs of restaurants.
+    restaurants.
+
+    Menus aren't paired with each other. Among all that serve a given set of items, those with
+    the fewest others are the most similar to any menu with just these items in common. So
+    each set of items in a city keeps its k + 1 best restaurants, and a menu looks up its own sets.
     """
     city = F.lower(strip_space(F.col("city")))
     items = F.array_sort(cuisine_items(F.col("cuisines")))
@@ -86,21 +135,15 @@ def similar_restaurants(chosen: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     )
     rows = cut_lineage(rows.where(F.size("items") > 0))
     menu = ["city", "items"]
-    best_first = [F.col("votes").desc_nulls_last(), F.col("restaurant_id")]
+    best_first = _best_first()
     foremost = rows.withColumn("place", F.row_number().over(Window.partitionBy(*menu).orderBy(*best_first))).where(F.col("place") <= k + 1)
     foremost = cut_lineage(foremost)
-    menus = foremost.groupBy(*menu).agg(F.max("place").alias("n"))
-
-    own = foremost.select(*menu, F.lit(1.0).alias("similarity"), "votes", "restaurant_id")
-    rare = menus.where(F.col("n") <= k).select("city", "items", F.explode("items").alias("item"))
-    others = menus.select("city", F.col("items").alias("other"), F.explode("items").alias("item"))
-    common = rare.join(others, ["city", "item"]).where("items != other").groupBy("city", "items", "other").agg(F.count(F.lit(1)).alias("both"))
-    similarity = F.col("both") / (F.size("items") + F.size("other") - F.col("both"))
-    near = common.withColumn("similarity", similarity).join(foremost.withColumnRenamed("items", "other"), ["city", "other"])
-
-    ranking = [F.col("similarity").desc(), *best_first]
-    found = own.union(near.select(*own.columns))
-    found = found.withColumn("place", F.row_number().over(Window.partitionBy(*menu).orderBy(*ranking))).where(F.col("place") <= k + 1)
+
+    # A restaurant is found by every set that it shares; the largest gives its similarity.
+    near = _near_by_sets(foremost, k).union(_near_long_menus(foremost))
+    found = near.groupBy(*menu, "restaurant_id", "votes").agg(F.max("similarity").alias("similarity"))
+    ranking = Window.partitionBy(*menu).orderBy(F.col("similarity").desc(), *best_first)
+    found = found.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k + 1)
     nearest = found.groupBy(*menu).agg(F.array_sort(F.collect_list(F.struct("place", "restaurant_id", "similarity"))).alias("nearest"))
     lists = rows.join(nearest, menu).select("restaurant_id", F.filter("nearest", lambda x: x["restaurant_id"] != F.col("restaurant_id")).alias("nearest"))
     ranked = lists.select("restaurant_id", F.posexplode(F.slice("nearest", 1, k)).alias("at", "other"))

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tavola.operators import market
 from tavola.operators.market import market_history, similar_restaurants
 from tavola.operators.reports import valid_rating
 from tavola.operators.snapshot import country_join, latest_snapshot, valid_sightings
@@ -57,3 +58,19 @@ def test_neighbours_equal_all_pairs(spark):
             near = [(-len(own & other) / len(own | other), votes is None, -(votes or 0), j) for j, other, votes in members if j != i and own & other]
             want |= {(i, rank, j, -s) for rank, (s, _, _, j) in enumerate(sorted(near)[:5], 1)}
     assert {tuple(r) for r in similar_restaurants(chosen).collect()} == want
+
+
+def test_menus_are_not_paired_with_each_other(spark):
+    # Made-up menus of one city, all different and all with one item in common.
+    rows = [(i, ["Cafe", f"Dish {i % 20}", f"Extra {i // 20}"], ("X", "rome"), i, 1) for i in range(400)]
+    foremost = spark.createDataFrame(rows, "restaurant_id int, items array<string>, city struct<country: string, city: string>, votes int, place int")
+    assert market._near_by_sets(foremost, 5).count() <= 400 * 7 * 6 < 400 * 399
+
+
+def test_long_menus_have_the_same_neighbours(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(i, "Rome", ",".join(rng.sample("abcdefgh", rng.randint(1, 5))), rng.choice([None, 1, 2]), "X") for i in range(150)]
+    chosen = spark.createDataFrame(rows, "restaurant_id int, city string, cuisines string, votes int, country string")
+    want = set(map(tuple, similar_restaurants(chosen).collect()))
+    monkeypatch.setattr(market, "MOST_ITEMS", 2)
+    assert set(map(tuple, similar_restaurants(chosen).collect())) == want
