@@ -113,3 +113,15 @@ def test_run_log_failure_is_logged(spark):
         assert r["spark_submit_command"] == command
         assert r["job_end_time"] >= r["job_start_time"]
         assert r["job_id"] == int(r["job_start_time"].strftime("%Y%m%d%H%M%S"))
+
+
+def test_an_append_writes_one_file_a_batch_whatever_the_tasks(spark):
+    # Made-up sightings: every task holds rows of every batch.
+    row = GOLDEN[next(iter(GOLDEN))]
+    rows = spark.createDataFrame([row] * 12, SIGHTING_SCHEMA).repartition(4)
+    rows = rows.withColumn("file_date", F.explode(F.array(F.lit(B1), F.lit(B2))))
+    db = scratch_database(spark, "t_files")
+    tables.create_tables(spark, db)
+    tables.append_snapshot(rows, db)
+    stored = tables.scan(spark, db, "restaurant_snapshot")
+    assert len(stored.inputFiles()) == 2 and stored.count() == 24
