@@ -125,3 +125,17 @@ def test_an_append_writes_one_file_a_batch_whatever_the_tasks(spark):
     tables.append_snapshot(rows, db)
     stored = tables.scan(spark, db, "restaurant_snapshot")
     assert len(stored.inputFiles()) == 2 and stored.count() == 24
+
+
+def test_small_partitions_are_written_by_several_tasks(spark):
+    # Made-up sightings: each restaurant was last seen in a batch of its own.
+    row = GOLDEN[next(iter(GOLDEN))]
+    sightings = spark.createDataFrame([row], SIGHTING_SCHEMA).withColumn("restaurant_id", F.explode(F.sequence(F.lit(1), F.lit(24))))
+    sightings = sightings.withColumn("file_date", F.format_string("202401%02d_000000", "restaurant_id"))
+    db = scratch_database(spark, "t_tasks")
+    store_summary(spark, sightings, spark.createDataFrame([(1, "India")], COUNTRY_SCHEMA), db)
+    tables.append_snapshot(sightings, db)
+    for name in ("restaurant_summary", "restaurant_snapshot"):
+        files = tables.scan(spark, db, name).inputFiles()
+        tasks = {path.rsplit("/", 1)[1].split("-")[1] for path in files}  # part-<task>-...
+        assert len(files) == 24 and len(tasks) > 2
