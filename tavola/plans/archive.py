@@ -48,7 +48,8 @@ def archive_snapshot(sightings: DataFrame, database: str, folder: str, days: int
     )
     kept, archived = split_by_age(sightings.select(*SIGHTING_COLUMNS), days)
     for rows, table in ((archived, ARCHIVE_TABLE), (kept, SNAPSHOT_TABLE)):
-        add_once(rows, database, table, f"{folder}/{table}")
+        with tables.files_shared_out(spark):
+            add_once(rows.hint("rebalance", BATCH_COLUMN), database, table, f"{folder}/{table}")
         spark.catalog.refreshTable(tables.qualified(database, table))
     return tables.scan(spark, database, SNAPSHOT_TABLE).select(*SIGHTING_COLUMNS)
 

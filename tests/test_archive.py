@@ -9,8 +9,8 @@ import pytest
 from tavola.plans import inputs
 from tavola.plans.archive import ARCHIVE_TABLE, archive_snapshot, split_by_age
 from tavola.plans.summary import build_summary
-from tavola.schemas import SIGHTING_COLUMNS
-from tavola.sources import tables
+from tavola.schemas import SIGHTING_COLUMNS, SIGHTING_SCHEMA
+from tavola.sources import once, tables
 from tavola.workspace import fresh_folder, scratch_database
 
 
@@ -41,3 +41,16 @@ def test_a_stopped_move_can_go_on(spark, request, monkeypatch, name):
     summary = lambda rows: sorted(map(repr, build_summary(rows, countries).collect()))
     assert summary(kept) == summary(sightings)
     assert split_by_age(kept)[1].count() == 0
+
+
+def test_many_batches_enter_the_archive_in_few_portions(spark, monkeypatch):
+    # A made-up restaurant, seen in twelve batches; only the last ones stay.
+    row = {f.name: None for f in SIGHTING_SCHEMA.fields} | {"restaurant_id": 1, "cuisines": "Cafe"}
+    sightings = spark.createDataFrame([row | {"file_date": f"2024{m:02d}01_000000"} for m in range(1, 13)], SIGHTING_SCHEMA)
+    added, calls = tables.add_partition, []
+    monkeypatch.setattr(once, "PORTIONS", 2)
+    monkeypatch.setattr(tables, "add_partition", lambda *args: (calls.append(args), added(*args)))
+    db = scratch_database(spark, "t_portions")
+    kept = archive_snapshot(sightings, db, fresh_folder(spark, "t-portions"))
+    assert _rows(kept) + _rows(tables.scan(spark, db, ARCHIVE_TABLE)) == _rows(sightings)
+    assert len(calls) <= 4 < sum(len(args) - 4 for args in calls)
