@@ -49,9 +49,10 @@ def withdraw_batch(spark: SparkSession, database: str, batch: str) -> None:
         rest = tables.scan(spark, database, SNAPSHOT_TABLE).select(*SIGHTING_COLUMNS)
         rest = rest.join(to_do, F.col("restaurant_id").eqNullSafe(F.col("lost_id")), "left_semi")
         fallback = cut_lineage(build_summary(rest, tables.scan(spark, database, COUNTRY_TABLE)))
-        fallback.select(*SUMMARY_COLUMNS).hint("rebalance", *SUMMARY_PARTITIONS).write.insertInto(
-            tables.qualified(database, SUMMARY_TABLE)
-        )
+        with tables.files_shared_out(spark):
+            fallback.select(*SUMMARY_COLUMNS).hint("rebalance", *SUMMARY_PARTITIONS).write.insertInto(
+                tables.qualified(database, SUMMARY_TABLE)
+            )
         drop_summary_partitions(spark, database, stored.where(withdrawn).select(*SUMMARY_PARTITIONS).distinct().collect())
 
 
@@ -93,5 +94,7 @@ def completed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     db = scratch_database(spark, "completed")
     table = tables.qualified(db, COMPLETED_TABLE)
     summary = describe(rows, keep=("filled",)).hint("rebalance", *SUMMARY_PARTITIONS)
-    summary.write.partitionBy(*SUMMARY_PARTITIONS).format("orc").saveAsTable(table)
+    with tables.files_shared_out(spark):
+        writer = summary.write.partitionBy(*SUMMARY_PARTITIONS).format("orc").options(**tables.SUMMARY_FILE_OPTIONS)
+        writer.saveAsTable(table)
     return spark.table(table).select(*SUMMARY_COLUMNS, "filled")
