@@ -139,3 +139,22 @@ def test_small_partitions_are_written_by_several_tasks(spark):
         files = tables.scan(spark, db, name).inputFiles()
         tasks = {path.rsplit("/", 1)[1].split("-")[1] for path in files}  # part-<task>-...
         assert len(files) == 24 and len(tasks) > 2
+
+
+def test_files_of_many_partitions_are_listed_by_few_tasks(spark):
+    db = scratch_database(spark, "t_listing")
+    tables.create_tables(spark, db)
+    most = 4 * spark.sparkContext.defaultParallelism
+    batches = max(33, most + 1)  # Spark lists up to 32 folders without a job
+    row = {f.name: None for f in SIGHTING_SCHEMA.fields}
+    rows = [row | {"restaurant_id": i, "file_date": f"20240101_{i:06d}"} for i in range(batches)]
+    tables.append_snapshot(spark.createDataFrame(rows, SIGHTING_SCHEMA), db)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.sparkContext.setJobGroup(db, "read the table")
+    assert tables.scan(spark, db, "restaurant_snapshot").count() == batches
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(db) for s in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) <= most
+    assert spark.conf.get(setting) == before
